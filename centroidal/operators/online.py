@@ -98,10 +98,6 @@ class OnlineRun:
     model: OnlineModel
 
 
-def _empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def _centre_schema(key_fields) -> T.StructType:
     return T.StructType(list(key_fields) + [
         T.StructField("centre_id", T.LongType()),
@@ -191,10 +187,96 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _sequential_schema(key_fields) -> T.StructType:
+    return T.StructType(list(key_fields) + [
+        T.StructField("kind", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("centre_id", T.LongType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("d2", T.DoubleType()),
+        T.StructField("is_seed", T.BooleanType()),
+        T.StructField("centre", T.ArrayType(T.DoubleType())),
+        T.StructField("f", T.DoubleType()),
+        T.StructField("q", T.LongType()),
+        T.StructField("n_centres", T.LongType()),
+    ])
+
+
+def initial_cost_np(seeds: np.ndarray) -> float:
+    """Half the sum of the ten smallest pair ``d2`` among the rows, ascending."""
+    values = []
+    for i in range(len(seeds) - 1):
+        values.append(squared_distances_np(seeds[i + 1:], seeds[i]))
+    pairs = np.sort(np.concatenate(values))[:CLOSEST_PAIRS]
+    return float(np.cumsum(pairs)[-1]) / 2.0
+
+
+def _make_sequential(keys: list[str], schema: T.StructType):
+    """The whole rule for one key whose batch is small enough for one task."""
+    names = [f.name for f in schema.fields]
+
+    def run(key, points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        if points.empty:
+            return pd.DataFrame(columns=names)
+        points = points.sort_values("seq", kind="stable")
+        centres = centres.sort_values("centre_id", kind="stable")
+        k_used = int(points["k_used"].iloc[0])
+        n = int(points["n_centres"].iloc[0])
+        f0 = points["f"].iloc[0]
+        f = None if f0 is None or pd.isna(f0) else float(f0)
+        q = int(points["q"].iloc[0])
+        n_seeds = k_used + SEED_EXTRA
+        vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
+        feats = [np.asarray(v, dtype=np.float64) for v in points["features"]]
+        width = max(len(v) for v in vectors + feats)
+        matrix = np.zeros((len(vectors) + len(feats), width))
+        for i, v in enumerate(vectors):
+            matrix[i, :len(v)] = v
+        used = len(vectors)
+        base = dict(dict.fromkeys(names), **dict(zip(keys, key)))
+        rows = []
+        for seq, x, u in zip(points["seq"].tolist(), feats, points["u"].tolist()):
+            p = np.zeros(width)
+            p[:len(x)] = x
+            if n < n_seeds:
+                n += 1
+                matrix[used] = p
+                used += 1
+                rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=SEED, d2=0.0))
+                rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=True,
+                                 centre=x.tolist()))
+                if n == n_seeds:
+                    f = initial_cost_np(matrix[:n_seeds])
+                continue
+            d2s = squared_distances_np(matrix[:used], p)
+            j = int(np.argmin(d2s))
+            d2 = float(d2s[j])
+            if d2 > 0 and (f == 0 or u * f <= d2):
+                n += 1
+                matrix[used] = p
+                used += 1
+                rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=OPENED, d2=d2))
+                rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=False,
+                                 centre=x.tolist()))
+                if f == 0:
+                    f = d2
+                q += 1
+                if q >= k_used:
+                    q = 0
+                    f = f * 10
+            else:
+                rows.append(dict(base, kind="label", seq=seq, centre_id=j + 1,
+                                 role=ASSIGNED, d2=d2))
+        rows.append(dict(base, kind="state", f=f, q=q, n_centres=n))
+        return pd.DataFrame(rows, columns=names)
+
+    return run
+
+
 def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: int = 0,
                   prior: OnlineModel | None = None, work_dir: str | None = None,
-                  max_survivors: int = 50_000, growth: int = 4,
-                  default_k: int = 30) -> OnlineRun:
+                  max_group_rows: int = 200_000, max_survivors: int = 50_000,
+                  growth: int = 4, default_k: int = 30) -> OnlineRun:
     """Cluster ``points`` (keys..., ``seq``, ``features``) one pass per key.
 
     ``k`` is the phase length: an int, or a DataFrame of keys and ``k_used``
@@ -203,6 +285,11 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     ``md5('<seed>:<stage>:<keys>:<seq>')``.  With ``prior``, the run continues
     that model: the points must come after everything it has seen.
 
+    A key with at most ``max_group_rows`` points in the batch is clustered by
+    one grouped task that applies the rule directly.  Larger keys go through
+    the prefilter rounds, where no task holds more than ``max_survivors``
+    points of a key.  Both give the same answer.
+
     Returns the labels of ``points`` (keys, ``seq, centre_id, role, d2``)
     and the model after them.
     """
@@ -212,21 +299,12 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     K = user_keys or [GLOBAL_KEY]
     src = points if user_keys else points.withColumn(GLOBAL_KEY, F.lit(0))
 
-    pts_path = f"{work}/points"
-    (src.select(*K, F.col("seq").cast("bigint").alias("seq"),
-                F.col("features").cast("array<double>").alias("features"),
-                uniform_draw(seed, stage, user_keys, "seq").alias("u"))
-     .sortWithinPartitions("seq")
-     .write.mode("overwrite").parquet(pts_path))
-    pts = spark.read.parquet(pts_path)
+    pts = src.select(*K, F.col("seq").cast("bigint").alias("seq"),
+                     F.col("features").cast("array<double>").alias("features"),
+                     uniform_draw(seed, stage, user_keys, "seq").alias("u"))
     key_fields = [pts.schema[c] for c in K]
-
-    # Per-key block bounds: approximate quantiles of seq at growth^-j.
-    probs = [float(growth) ** -j for j in range(QUANTILE_STEPS, 0, -1)]
-    kinfo = pts.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("batch_lines"),
-        F.max("seq").alias("max_seq"),
-        F.percentile_approx("seq", probs, 10000).alias("bounds"))
+    kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"),
+                                F.max("seq").alias("max_seq"))
     if isinstance(k, DataFrame):
         k_table = k.select(*K, F.col("k_used").cast("int"))
         kinfo = kinfo.join(k_table, K, "left").withColumn(
@@ -234,6 +312,7 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     else:
         kinfo = kinfo.withColumn("k_new", F.lit(int(k)))
 
+    centre_cols = ["centre_id", "opened_seq", "is_seed", "centre", "weight"]
     if prior is None:
         st = kinfo.select(*K, F.col("k_new").alias("k_used"),
                           F.lit(0).cast("bigint").alias("n_centres"),
@@ -241,8 +320,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                           F.lit(0).cast("bigint").alias("q"),
                           F.lit(0).cast("bigint").alias("lines"),
                           F.lit(None).cast("bigint").alias("last_seq"),
-                          "batch_lines", "max_seq", "bounds")
-        prior_centres = None
+                          "batch_lines", "max_seq")
+        prior_centres = spark.createDataFrame([], _centre_schema(key_fields))
         carried = None
     else:
         ps = prior.state.select(*K, "k_used", "n_centres", "f", "q", "lines", "last_seq")
@@ -251,45 +330,112 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
             F.coalesce("n_centres", F.lit(0)).cast("bigint").alias("n_centres"),
             "f", F.coalesce("q", F.lit(0)).cast("bigint").alias("q"),
             F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-            "last_seq", "batch_lines", "max_seq", "bounds")
-        prior_centres = prior.centres.select(*K, "centre_id", "opened_seq", "is_seed",
-                                             "centre", "weight")
+            "last_seq", "batch_lines", "max_seq")
+        prior_centres = prior.centres.select(*K, *centre_cols)
         carried = ps.join(kinfo.select(*K), K, "left_anti")
 
+    st = st.withColumn("small", F.col("batch_lines") <= F.lit(int(max_group_rows))).cache()
+    sizes = st.agg(F.sum(F.col("small").cast("int")).alias("small"),
+                   F.sum((~F.col("small")).cast("int")).alias("large")).first()
+
+    label_parts: list[DataFrame] = []
+    centre_parts: list[DataFrame] = [prior_centres]
+    state_parts: list[DataFrame] = []
+    if sizes["small"]:
+        labels, centres, state = _run_small(work, K, key_fields, pts,
+                                            st.filter("small"), prior_centres)
+        label_parts.append(labels)
+        centre_parts.append(centres)
+        state_parts.append(state)
+    if sizes["large"]:
+        labels, centres, state = _run_rounds(work, K, key_fields, pts,
+                                             st.filter(~F.col("small")), prior_centres,
+                                             max_survivors, growth)
+        label_parts.append(labels)
+        centre_parts.append(centres)
+        state_parts.append(state)
+
+    assignments = _union_all(label_parts)
+    centres_final = _union_all(centre_parts)
+    counts = assignments.groupBy(*K, "centre_id").agg(F.count(F.lit(1)).alias("batch_weight"))
+    centres_out = (centres_final.join(counts, K + ["centre_id"], "left")
+                   .withColumn("weight", F.col("weight") + F.coalesce("batch_weight", F.lit(0)))
+                   .drop("batch_weight"))
+    state_out = _union_all(state_parts).select(
+        *K, "k_used", "n_centres", "f", "q",
+        (F.col("lines") + F.col("batch_lines")).alias("lines"),
+        F.greatest(F.coalesce("last_seq", "max_seq"), "max_seq").alias("last_seq"))
+    if carried is not None:
+        state_out = state_out.unionByName(carried)
+    model = OnlineModel(K, centres_out, state_out)
+    if not user_keys:
+        assignments = assignments.drop(GLOBAL_KEY)
+        model = OnlineModel([], model.centres.drop(GLOBAL_KEY), model.state.drop(GLOBAL_KEY))
+    return OnlineRun(assignments, model)
+
+
+def _run_small(work, K, key_fields, pts, st_small, prior_centres):
+    """Keys whose batch fits one task: the rule applied directly per key."""
+    spark = pts.sparkSession
+    ctx = st_small.select(*K, "k_used", "n_centres", "f", "q")
+    side = join_small(pts, ctx, K)
+    model_side = prior_centres.join(ctx.select(*K), K, "left_semi").select(
+        *K, "centre_id", "centre")
+    schema = _sequential_schema(key_fields)
+    out = (side.groupBy(*K).cogroup(model_side.groupBy(*K))
+           .applyInPandas(_make_sequential(K, schema), schema)
+           .cache())
+    labels = out.filter(F.col("kind") == "label").select(*K, "seq", "centre_id", "role", "d2")
+    centres = out.filter(F.col("kind") == "centre").select(
+        *K, "centre_id", F.col("seq").alias("opened_seq"), "is_seed", "centre",
+        F.lit(0).cast("bigint").alias("weight"))
+    upd = out.filter(F.col("kind") == "state").select(
+        *K, F.col("f").alias("f2"), F.col("q").alias("q2"), F.col("n_centres").alias("n2"))
+    state = (st_small.join(upd, K, "left")
+             .withColumn("f", F.coalesce("f2", "f"))
+             .withColumn("q", F.coalesce("q2", "q"))
+             .withColumn("n_centres", F.coalesce("n2", "n_centres"))
+             .drop("f2", "q2", "n2"))
+    return labels, centres, state
+
+
+def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, growth):
+    """Keys too large for one task: seeds, then prefilter rounds, then labels."""
+    spark = pts.sparkSession
+    pts_path = f"{work}/points"
+    (pts.join(st.select(*K), K, "left_semi").sortWithinPartitions("seq")
+     .write.mode("overwrite").parquet(pts_path))
+    pts = spark.read.parquet(pts_path)
+    # Block bounds per key: approximate quantiles of seq at growth^-j.
+    probs = [float(growth) ** -j for j in range(QUANTILE_STEPS, 0, -1)]
+    bounds = pts.groupBy(*K).agg(F.percentile_approx("seq", probs, 10000).alias("bounds"))
+    st = st.join(bounds, K, "left")
+    prior_centres = prior_centres.join(st.select(*K), K, "left_semi")
     st = st.withColumn("need", F.greatest(
         F.col("k_used") + SEED_EXTRA - F.col("n_centres"), F.lit(0)).cast("bigint"))
-    st_path = f"{work}/state_start"
-    st.write.mode("overwrite").parquet(st_path)
-    st = spark.read.parquet(st_path)
 
     # Seeds: the first `need` points of each key (a per-key top-n, limited
     # on each partition before the shuffle).
     max_need = st.agg(F.max("need")).first()[0] or 0
-    centre_parts: list[DataFrame] = []
-    if prior_centres is not None:
-        centre_parts.append(prior_centres)
-    seeds_path = f"{work}/seeds"
+    centre_parts: list[DataFrame] = [prior_centres]
     if max_need > 0:
         w = Window.partitionBy(*K).orderBy("seq")
         ranked = (pts.select(*K, "seq", "features")
                   .withColumn("rn", F.row_number().over(w))
                   .filter(F.col("rn") <= F.lit(int(max_need))))
         needs = st.filter(F.col("need") > 0).select(*K, "need", "n_centres")
-        seeds = (join_small(ranked, needs, K)
-                 .filter(F.col("rn") <= F.col("need"))
-                 .select(*K, (F.col("n_centres") + F.col("rn")).cast("bigint").alias("centre_id"),
-                         F.col("seq").alias("opened_seq"), F.lit(True).alias("is_seed"),
-                         F.col("features").alias("centre"),
-                         F.lit(0).cast("bigint").alias("weight")))
-        seeds.write.mode("overwrite").parquet(seeds_path)
+        seeds_path = f"{work}/seeds"
+        (join_small(ranked, needs, K)
+         .filter(F.col("rn") <= F.col("need"))
+         .select(*K, (F.col("n_centres") + F.col("rn")).cast("bigint").alias("centre_id"),
+                 F.col("seq").alias("opened_seq"), F.lit(True).alias("is_seed"),
+                 F.col("features").alias("centre"),
+                 F.lit(0).cast("bigint").alias("weight"))
+         .write.mode("overwrite").parquet(seeds_path))
         seeds = spark.read.parquet(seeds_path)
         centre_parts.append(seeds)
         seed_stats = seeds.groupBy(*K).agg(F.count(F.lit(1)).alias("new_seeds"),
                                            F.max("opened_seq").alias("last_seed_seq"))
-    else:
-        seed_stats = None
-
-    if seed_stats is not None:
         st = (st.join(seed_stats, K, "left")
               .withColumn("n_centres", F.col("n_centres") + F.coalesce("new_seeds", F.lit(0))))
     else:
@@ -299,14 +445,11 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     completing = st.filter(F.col("f").isNull()
                            & (F.col("n_centres") == F.col("k_used") + SEED_EXTRA)
                            & (F.coalesce("new_seeds", F.lit(0)) > 0)).select(*K)
-    all_centres = _union_all(centre_parts) if centre_parts else None
-    if all_centres is not None:
-        seed_centres = all_centres.filter("is_seed").join(completing, K, "left_semi")
-        f_init = initial_cost(seed_centres, K)
-        st = st.join(f_init, K, "left").withColumn("f", F.coalesce("f", "f_init")).drop("f_init")
-
-    st = (st.withColumn("frontier", F.when(F.coalesce("new_seeds", F.lit(0)) > 0,
-                                           F.col("last_seed_seq")))
+    seed_centres = _union_all(centre_parts).filter("is_seed").join(completing, K, "left_semi")
+    f_init = initial_cost(seed_centres, K)
+    st = (st.join(f_init, K, "left").withColumn("f", F.coalesce("f", "f_init")).drop("f_init")
+          .withColumn("frontier", F.when(F.coalesce("new_seeds", F.lit(0)) > 0,
+                                         F.col("last_seed_seq")))
           .withColumn("bounds", F.concat(F.coalesce("bounds", F.array().cast("array<bigint>")),
                                          F.array("max_seq")))
           .withColumn("done", F.col("f").isNull()
@@ -325,13 +468,12 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                .withColumn("hi", F.element_at(F.filter(
                    "bounds", lambda b: F.col("frontier").isNull() | (b > F.col("frontier"))), 1)))
         summary = act.agg(F.count(F.lit(1)).alias("n"), F.min("frontier").alias("lo"),
-                          F.max("hi").alias("hi"), F.min("max_seq").alias("m")).first()
+                          F.max("hi").alias("hi")).first()
         if not summary["n"]:
             break
-        centres_now = _union_all(centre_parts)
-        arrays = (centres_now.join(act.select(*K), K, "left_semi")
-                  .groupBy(*K).agg(F.array_sort(F.collect_list(
-                      F.struct("centre_id", "centre"))).alias("cs")))
+        centres_now = _union_all(centre_parts).join(act.select(*K), K, "left_semi")
+        arrays = centres_now.groupBy(*K).agg(F.array_sort(F.collect_list(
+            F.struct("centre_id", "centre"))).alias("cs"))
         ctx = act.select(*K, "frontier", "hi", "f", "q", "k_used", "n_centres").join(arrays, K)
         block = pts.filter(F.col("seq") <= F.lit(int(summary["hi"])))
         if summary["lo"] is not None:
@@ -346,10 +488,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
         survivors = (survivors.select(*K, "seq", "features", "u", "f", "q", "k_used", "n_centres")
                      .withColumn("rn", F.row_number().over(w))
                      .filter(F.col("rn") <= F.lit(int(max_survivors))).drop("rn"))
-        model_side = centres_now.join(act.select(*K), K, "left_semi").select(
-            *K, "centre_id", "centre")
         out_path = f"{work}/round_{rnd}"
-        (survivors.groupBy(*K).cogroup(model_side.groupBy(*K))
+        (survivors.groupBy(*K).cogroup(centres_now.select(*K, "centre_id", "centre").groupBy(*K))
          .applyInPandas(replay, replay_schema)
          .write.mode("overwrite").parquet(out_path))
         out = spark.read.parquet(out_path)
@@ -370,8 +510,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
         rnd += 1
 
     # Label every point against the centres open when it arrived.
-    centres_final = _union_all(centre_parts)
-    arrays = centres_final.groupBy(*K).agg(F.array_sort(F.collect_list(
+    new_centres = _union_all(centre_parts[1:]) if len(centre_parts) > 1 else None
+    arrays = _union_all(centre_parts).groupBy(*K).agg(F.array_sort(F.collect_list(
         F.struct("centre_id", "opened_seq", "is_seed", "centre"))).alias("cs"))
     own = F.try_element_at(F.filter("cs", lambda c: c["opened_seq"] == F.col("seq")), F.lit(1))
     near = nearest("features", "cs", keep=lambda c: c["opened_seq"] < F.col("seq"))
@@ -386,26 +526,9 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                         .otherwise(F.col("nn.d2")).alias("d2")))
     assign_path = f"{work}/assignments"
     labelled.write.mode("overwrite").parquet(assign_path)
-    assignments = spark.read.parquet(assign_path)
-
-    counts = assignments.groupBy(*K, "centre_id").agg(F.count(F.lit(1)).alias("batch_weight"))
-    centres_out = (centres_final.join(counts, K + ["centre_id"], "left")
-                   .withColumn("weight", F.col("weight") + F.coalesce("batch_weight", F.lit(0)))
-                   .drop("batch_weight"))
-    model_path = f"{work}/model"
-    centres_out.write.mode("overwrite").parquet(f"{model_path}/centres")
-    state_out = st.select(*K, "k_used", "n_centres", "f", "q",
-                          (F.col("lines") + F.col("batch_lines")).alias("lines"),
-                          F.greatest(F.coalesce("last_seq", "max_seq"), "max_seq").alias("last_seq"))
-    if carried is not None:
-        state_out = state_out.unionByName(carried)
-    state_out.write.mode("overwrite").parquet(f"{model_path}/state")
-    model = OnlineModel(K, spark.read.parquet(f"{model_path}/centres"),
-                        spark.read.parquet(f"{model_path}/state"))
-    if not user_keys:
-        assignments = assignments.drop(GLOBAL_KEY)
-        model = OnlineModel([], model.centres.drop(GLOBAL_KEY), model.state.drop(GLOBAL_KEY))
-    return OnlineRun(assignments, model)
+    if new_centres is None:
+        new_centres = prior_centres.limit(0)
+    return spark.read.parquet(assign_path), new_centres, st
 
 
 def seed_pairs(seed_centres: DataFrame, keys) -> DataFrame:
