@@ -45,6 +45,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join ``big`` with ``small``, broadcasting ``small`` only if it fits."""
     if size_bytes is None:
         size_bytes = estimated_bytes(small, **estimate_kwargs)
-    if size_bytes <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    side = F.broadcast(small) if size_bytes <= limit else small
+    if not on:
+        return big.crossJoin(side)
+    return big.join(side, on, how)

@@ -187,6 +187,11 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _gate_draw(u, gate_power: int):
+    """The factor multiplying ``f`` in the opening test: ``u`` or ``u * u``."""
+    return u if gate_power == 1 else u * u
+
+
 def _sequential_schema(key_fields) -> T.StructType:
     return T.StructType(list(key_fields) + [
         T.StructField("kind", T.StringType()),
@@ -276,7 +281,7 @@ def _make_sequential(keys: list[str], schema: T.StructType):
 def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: int = 0,
                   prior: OnlineModel | None = None, work_dir: str | None = None,
                   max_group_rows: int = 200_000, max_survivors: int = 50_000,
-                  growth: int = 4, default_k: int = 30) -> OnlineRun:
+                  growth: int = 4, default_k: int = 30, gate_power: int = 1) -> OnlineRun:
     """Cluster ``points`` (keys..., ``seq``, ``features``) one pass per key.
 
     ``k`` is the phase length: an int, or a DataFrame of keys and ``k_used``
@@ -301,7 +306,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
 
     pts = src.select(*K, F.col("seq").cast("bigint").alias("seq"),
                      F.col("features").cast("array<double>").alias("features"),
-                     uniform_draw(seed, stage, user_keys, "seq").alias("u"))
+                     _gate_draw(uniform_draw(seed, stage, user_keys, "seq"), gate_power)
+                     .alias("u"))
     key_fields = [pts.schema[c] for c in K]
     kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"),
                                 F.max("seq").alias("max_seq"))
@@ -324,6 +330,9 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
         prior_centres = spark.createDataFrame([], _centre_schema(key_fields))
         carried = None
     else:
+        if not user_keys:
+            prior = OnlineModel(K, prior.centres.withColumn(GLOBAL_KEY, F.lit(0)),
+                                prior.state.withColumn(GLOBAL_KEY, F.lit(0)))
         ps = prior.state.select(*K, "k_used", "n_centres", "f", "q", "lines", "last_seq")
         st = kinfo.join(ps, K, "left").select(
             *K, F.coalesce("k_used", "k_new").cast("int").alias("k_used"),
