@@ -281,7 +281,8 @@ def _make_sequential(keys: list[str], schema: T.StructType):
 def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: int = 0,
                   prior: OnlineModel | None = None, work_dir: str | None = None,
                   max_group_rows: int = 200_000, max_survivors: int = 50_000,
-                  growth: int = 4, default_k: int = 30, gate_power: int = 1) -> OnlineRun:
+                  growth: int = 4, default_k: int = 30, gate_power: int = 1,
+                  draws: str | None = None) -> OnlineRun:
     """Cluster ``points`` (keys..., ``seq``, ``features``) one pass per key.
 
     ``k`` is the phase length: an int, or a DataFrame of keys and ``k_used``
@@ -306,7 +307,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
 
     pts = src.select(*K, F.col("seq").cast("bigint").alias("seq"),
                      F.col("features").cast("array<double>").alias("features"),
-                     _gate_draw(uniform_draw(seed, stage, user_keys, "seq"), gate_power)
+                     _gate_draw(F.col(draws).cast("double") if draws else
+                                uniform_draw(seed, stage, user_keys, "seq"), gate_power)
                      .alias("u"))
     key_fields = [pts.schema[c] for c in K]
     kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"),
