@@ -410,3 +410,72 @@ def refine_feeds_from_start_centres(spark: SparkSession, data_dir: str,
     if out_dir:
         c.write.mode("overwrite").partitionBy("feed_id").parquet(out_dir)
     return c
+
+
+# DuckDB statements of the same results, over views named like the tables.
+_PARSED_LINES = r"""
+    with distinct_lines as (
+        select line_id, any_value(feed_id) as feed_id, any_value(path) as path,
+               any_value(line_no) as line_no, any_value(arrived_at) as arrived_at,
+               any_value(emitted_at) as emitted_at, any_value(line) as line
+        from point_lines group by line_id),
+    split as (
+        select *, regexp_replace(line, ',+$', '') as stripped
+        from distinct_lines),
+    fields as (
+        select *, list_transform(string_split(stripped, ','),
+                                 lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
+                  as fs
+        from split)
+    select line_id, feed_id, path, line_no, arrived_at, emitted_at, line,
+           case when stripped <> ''
+                 and list_bool_and(list_transform(fs, lambda x: regexp_full_match(
+                         x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')))
+                 and list_bool_and(list_transform(fs, lambda x: isfinite(try_cast(x as double))))
+                then list_transform(fs, lambda x: x::double) end as features
+    from fields
+"""
+
+READ_POINTS_SQL = f"""
+    select line_id, feed_id, features, features is not null as valid from ({_PARSED_LINES})
+"""
+
+VECTOR_SCALE_SQL = f"""
+    select line_id, list_transform(features, lambda x: 0.5 * x) as result
+    from ({_PARSED_LINES}) where features is not null
+"""
+
+VECTOR_ACCESS_SQL = f"""
+    select line_id, len(features)::integer as dims, features[1] as first,
+           features[len(features)] as last
+    from ({_PARSED_LINES}) where features is not null
+"""
+
+QUARANTINE_SQL = f"""
+    select line_id, feed_id, path, line_no, line from ({_PARSED_LINES}) where features is null
+"""
+
+FEED_INGEST_REPORT_SQL = f"""
+    with parsed as ({_PARSED_LINES}),
+    per_line as (
+        select p.feed_id, count(*) as lines,
+               count(*) filter (where features is null) as malformed,
+               count(*) filter (where features is not null) as valid,
+               count(*) filter (where features is not null and f.dims is not null
+                                and len(features) <> f.dims) as off_dims
+        from parsed p left join feeds f on f.feed_id = p.feed_id
+        group by p.feed_id),
+    per_feed as (select feed_id, count(*) as rows from point_lines group by feed_id)
+    select r.feed_id, r.rows::bigint as rows, l.lines::bigint as lines,
+           (r.rows - l.lines)::bigint as copies, l.malformed::bigint as malformed,
+           l.valid::bigint as valid, l.off_dims::bigint as off_dims
+    from per_feed r join per_line l using (feed_id)
+"""
+
+CURRENT_START_CENTRES_SQL = """
+    select feed_id, centre_no::integer as centre_no, centre, supplied_at, start_id
+    from (select *, row_number() over (partition by feed_id, centre_no
+                                       order by supplied_at desc, start_id desc) as rn
+          from start_centres)
+    where rn = 1 and centre is not null
+"""

@@ -40,3 +40,40 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence in arrival order with its word's count so far."""
     return words.running_word_count(line_tokens(spark, data_dir)).select(
         "line_id", "pos", "word", F.col("count").cast("bigint"))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+_TOKENS = """
+    select line_id, generate_subscripts(words, 1) as pos, unnest(words) as word
+    from (select line_id,
+                 list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'),
+                             lambda w: w <> '') as words
+          from text_lines)
+"""
+
+TOKENS_SQL = f"select line_id, pos::integer as pos, word from ({_TOKENS})"
+
+WORD_COUNT_LINES_SQL = f"select word, count(*)::bigint as count from ({_TOKENS}) group by word"
+
+RUNNING_WORD_COUNT_SQL = f"""
+    select line_id, pos::integer as pos, word,
+           (count(*) over (partition by word order by line_id, pos
+                           rows between unbounded preceding and current row))::bigint as count
+    from ({_TOKENS})
+"""
+
+WORD_COUNT_BY_STREAM_SQL = """
+    select stream, word, count(*)::bigint as count
+    from (select stream, unnest(list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'),
+                                            lambda w: w <> '')) as word
+          from text_lines)
+    group by stream, word
+"""
+
+DOCUMENT_WORD_COUNT_SQL = """
+    select word, count(*)::bigint as count
+    from (select unnest(list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'),
+                                    lambda w: w <> '')) as word
+          from documents)
+    group by word
+"""
