@@ -38,6 +38,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,6 +133,52 @@ def squared_distances_np(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.cumsum(z * z, axis=1)[:, -1]
 
 
+class CentreMatrix:
+    """Growing centres with distances computed on each point's own width.
+
+    A few very long vectors must not make every distance pay for their
+    width.  Columns up to the point's length are compared for all centres at
+    once; a centre longer than the point then adds its remaining squared
+    coordinates one by one, in coordinate order, exactly as the column
+    expression does.
+    """
+
+    def __init__(self, vectors, capacity: int):
+        self.width = max([len(v) for v in vectors] + [1])
+        self.data = np.zeros((max(capacity, 1), self.width))
+        self.lengths = np.zeros(max(capacity, 1), dtype=np.int64)
+        self.used = 0
+        for v in vectors:
+            self.add(v)
+
+    def add(self, v: np.ndarray):
+        if len(v) > self.width:
+            grown = np.zeros((self.data.shape[0], len(v)))
+            grown[:, :self.width] = self.data
+            self.data, self.width = grown, len(v)
+        if self.used == self.data.shape[0]:
+            self.data = np.vstack([self.data, np.zeros_like(self.data)])
+            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
+        self.data[self.used, :len(v)] = v
+        self.lengths[self.used] = len(v)
+        self.used += 1
+
+    def distances(self, x: np.ndarray) -> np.ndarray:
+        m = len(x)
+        rows = self.data[:self.used]
+        if m <= self.width:
+            z = rows[:, :m] - x
+        else:
+            z = np.zeros((self.used, m))
+            z[:, :self.width] = rows
+            z -= x
+        d2 = np.cumsum(z * z, axis=1)[:, -1]
+        for i in np.nonzero(self.lengths[:self.used] > m)[0]:
+            tail = rows[i, m:self.lengths[i]]
+            d2[i] = np.cumsum(np.concatenate(([d2[i]], tail * tail)))[-1]
+        return d2
+
+
 def _make_replay(keys: list[str], cap: int, schema: T.StructType):
     names = [f.name for f in schema.fields]
 
@@ -146,24 +193,17 @@ def _make_replay(keys: list[str], cap: int, schema: T.StructType):
         q = int(survivors["q"].iloc[0])
         vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
         points = [np.asarray(v, dtype=np.float64) for v in survivors["features"]]
-        width = max(len(v) for v in vectors + points)
-        matrix = np.zeros((len(vectors) + len(points), width))
-        for i, v in enumerate(vectors):
-            matrix[i, :len(v)] = v
-        used = len(vectors)
+        matrix = CentreMatrix(vectors, len(vectors) + len(points))
         rows = []
         blank = dict.fromkeys(names)
         seqs = survivors["seq"].tolist()
         draws = survivors["u"].tolist()
         for seq, x, u in zip(seqs, points, draws):
-            p = np.zeros(width)
-            p[:len(x)] = x
-            d2s = squared_distances_np(matrix[:used], p)
+            d2s = matrix.distances(x)
             d2 = float(d2s[int(np.argmin(d2s))])
             if d2 > 0 and (f == 0 or u * f <= d2):
                 n += 1
-                matrix[used] = p
-                used += 1
+                matrix.add(x)
                 rows.append(dict(blank, **dict(zip(keys, key)), kind="centre",
                                  centre_id=n, opened_seq=int(seq), centre=x.tolist()))
                 if f == 0:
@@ -207,11 +247,12 @@ def _sequential_schema(key_fields) -> T.StructType:
     ])
 
 
-def initial_cost_np(seeds: np.ndarray) -> float:
-    """Half the sum of the ten smallest pair ``d2`` among the rows, ascending."""
+def initial_cost_np(seeds) -> float:
+    """Half the sum of the ten smallest pair ``d2`` among the vectors, ascending."""
+    matrix = CentreMatrix(list(seeds), len(seeds))
     values = []
     for i in range(len(seeds) - 1):
-        values.append(squared_distances_np(seeds[i + 1:], seeds[i]))
+        values.append(matrix.distances(np.asarray(seeds[i]))[i + 1:])
     pairs = np.sort(np.concatenate(values))[:CLOSEST_PAIRS]
     return float(np.cumsum(pairs)[-1]) / 2.0
 
@@ -233,33 +274,26 @@ def _make_sequential(keys: list[str], schema: T.StructType):
         n_seeds = k_used + SEED_EXTRA
         vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
         feats = [np.asarray(v, dtype=np.float64) for v in points["features"]]
-        width = max(len(v) for v in vectors + feats)
-        matrix = np.zeros((len(vectors) + len(feats), width))
-        for i, v in enumerate(vectors):
-            matrix[i, :len(v)] = v
-        used = len(vectors)
+        matrix = CentreMatrix(vectors, len(vectors) + min(len(feats), 4 * n_seeds))
         base = dict(dict.fromkeys(names), **dict(zip(keys, key)))
         rows = []
         for seq, x, u in zip(points["seq"].tolist(), feats, points["u"].tolist()):
-            p = np.zeros(width)
-            p[:len(x)] = x
             if n < n_seeds:
                 n += 1
-                matrix[used] = p
-                used += 1
+                matrix.add(x)
                 rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=SEED, d2=0.0))
                 rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=True,
                                  centre=x.tolist()))
                 if n == n_seeds:
-                    f = initial_cost_np(matrix[:n_seeds])
+                    f = initial_cost_np([matrix.data[i, :matrix.lengths[i]]
+                                         for i in range(n_seeds)])
                 continue
-            d2s = squared_distances_np(matrix[:used], p)
+            d2s = matrix.distances(x)
             j = int(np.argmin(d2s))
             d2 = float(d2s[j])
             if d2 > 0 and (f == 0 or u * f <= d2):
                 n += 1
-                matrix[used] = p
-                used += 1
+                matrix.add(x)
                 rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=OPENED, d2=d2))
                 rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=False,
                                  centre=x.tolist()))
@@ -310,6 +344,9 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                      _gate_draw(F.col(draws).cast("double") if draws else
                                 uniform_draw(seed, stage, user_keys, "seq"), gate_power)
                      .alias("u"))
+    # The points feed the key sizes, the clustering and the labels: keep them
+    # rather than recompute their parse and de-duplication three times.
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     key_fields = [pts.schema[c] for c in K]
     kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"),
                                 F.max("seq").alias("max_seq"))
