@@ -99,3 +99,23 @@ def min_pair_distance(rows: DataFrame, group_cols, id_col: str, vector_col: str,
     return (groups.select(*G).join(mins, G, "left")
             .select(*G, F.coalesce("min_distance", F.lit(-1.0)).alias("min_distance")))
 
+
+
+def pairs_in_row(vectors) -> "F.Column":
+    """Every pair of a row's own list of vectors, without leaving the row.
+
+    For a list held in one row (a reported snapshot), pairs are built with
+    array functions: ``array<struct<d2, pos_a, pos_b>>`` with positions from
+    1 and ``pos_a < pos_b``, sorted by ``d2`` then positions.  No shuffle.
+    """
+    vs = F.col(vectors) if isinstance(vectors, str) else vectors
+    n = F.size(vs)
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.transform(
+            F.filter(F.sequence(i + 1, F.greatest(n, i + 1)), lambda j: j <= n),
+            lambda j: F.struct(
+                squared_distance(F.element_at(vs, i), F.element_at(vs, j)).alias("d2"),
+                i.alias("pos_a"), j.alias("pos_b")))))
+    return F.array_sort(F.when(n >= 2, pairs).otherwise(F.array().cast(
+        "array<struct<d2:double,pos_a:int,pos_b:int>>")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import neighbours
+from centroidal.operators.partitioning import spread
 from centroidal.operators.lloyd import DEFAULT_ROUNDS, prefix_positions, refine_lists
 from centroidal.sources import snapshot_log as S
 from centroidal.sources.tables import table
@@ -14,7 +15,7 @@ REFINED_K = 30
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "snapshot_log")
+    return spread(table(spark, data_dir, "snapshot_log"))
 
 
 def read_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,20 +28,26 @@ def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_summary(_log(spark, data_dir))
 
 
+def _snapshot_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.parse_snapshot_lines(_log(spark, data_dir)).filter(F.col("centres").isNotNull())
+
+
 def min_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest distance between two centres of each snapshot, -1 below two."""
-    rows = S.read_snapshot_log(_log(spark, data_dir))
-    lines = rows.select("entry_id").distinct()
-    return neighbours.min_pair_distance(rows, ["entry_id"], "pos", "centre", lines)
+    lines = _snapshot_lists(spark, data_dir)
+    pairs = neighbours.pairs_in_row("centres")
+    return lines.select("entry_id", F.when(F.size("centres") >= 2, F.sqrt(
+        F.element_at(pairs, 1)["d2"])).otherwise(F.lit(-1.0)).alias("min_distance"))
 
 
 def closest_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten closest centre pairs of each snapshot, ranked."""
-    rows = S.read_snapshot_log(_log(spark, data_dir))
-    return (neighbours.closest_pairs(rows, ["entry_id"], "pos", "centre", n)
-            .select("entry_id", F.col("rank").cast("int"),
-                    F.col("id_a").cast("int").alias("pos_a"),
-                    F.col("id_b").cast("int").alias("pos_b"), "d2"))
+    lines = _snapshot_lists(spark, data_dir)
+    top = F.slice(neighbours.pairs_in_row("centres"), 1, n)
+    return (lines.select("entry_id", F.posexplode(top).alias("i", "p"))
+            .select("entry_id", (F.col("i") + 1).cast("int").alias("rank"),
+                    F.col("p.pos_a").cast("int").alias("pos_a"),
+                    F.col("p.pos_b").cast("int").alias("pos_b"), F.col("p.d2").alias("d2")))
 
 
 def lloyd_seeds(spark: SparkSession, data_dir: str, k: int = REFINED_K) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.text import tokenize
 from centroidal.operators import words
+from centroidal.operators.partitioning import spread
 from centroidal.session import scratch_dir
 from centroidal.sources.tables import table
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of the received text lines: ``line_id, pos, word``."""
-    return tokenize(table(spark, data_dir, "text_lines"))
+    return tokenize(spread(table(spark, data_dir, "text_lines")))
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

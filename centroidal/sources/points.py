@@ -1,8 +1,8 @@
 """Point lines: validation, typed points, point files and the ingest job.
 
 A point line is a headerless comma-separated list of decimal numbers.
-Validation is a column expression, so it runs in the JVM inside whole-stage
-code generation, with no Python per row:
+Validation is a column expression evaluated in the JVM, with no Python per
+row:
 
 * trailing empty fields (``1,2,,``) are dropped, but a trailing blank field
   (``1,2, ``) is not empty and makes the line malformed;
@@ -57,18 +57,27 @@ def read_points(point_lines: DataFrame) -> DataFrame:
     duplicates are dropped on ``line_id`` (a hash aggregate with partial
     de-duplication before the shuffle).
     """
-    return (point_lines
-            .select("line_id", "feed_id", "line")
-            .dropDuplicates(["line_id"])
-            .select("line_id", "feed_id",
-                    parse_features("line").alias("features"))
-            .withColumn("valid", F.col("features").isNotNull()))
+    parsed = (point_lines
+              .select("line_id", "feed_id", "line")
+              .dropDuplicates(["line_id"])
+              .select("line_id", "feed_id", parse_features("line").alias("features")))
+    return _once(parsed).withColumn("valid", F.col("features").isNotNull())
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """Evaluate the parse once per row.
+
+    Without the generator, filters on ``features`` are rewritten into copies
+    of the whole parse below the projection, so each line is parsed again
+    for every filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def typed_lines(point_lines: DataFrame) -> DataFrame:
     """Distinct lines with all their columns plus parsed features."""
-    return (point_lines.dropDuplicates(["line_id"])
-            .withColumn("features", parse_features("line")))
+    return _once(point_lines.dropDuplicates(["line_id"])
+                 .withColumn("features", parse_features("line")))
 
 
 def valid_points(point_lines: DataFrame) -> DataFrame:
@@ -140,8 +149,8 @@ def read_point_files(spark: SparkSession, root: str) -> DataFrame:
     Line breaks are ``\\n``; a ``\\r`` before it stays in the line, as in the
     files.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "false")
-           .text(root)
+    raw = (spark.read.option("recursiveFileLookup", "false")
+           .text(root, wholetext=True)
            .withColumn("path", F.input_file_name()))
     lines = F.split(F.col("value"), "\n", -1)
     # A final line break does not start another line.

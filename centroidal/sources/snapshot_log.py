@@ -55,22 +55,24 @@ def parse_snapshot_lines(log: DataFrame) -> DataFrame:
     counts = F.transform(F.split(counts_text, ",", -1),
                          lambda x: F.trim(x).try_cast("bigint"))
     src = F.regexp_extract(line, SOURCE, 1)
-    return (log
-            .withColumn("listed_text", listed)
-            .filter(F.col("listed_text") != "")
-            .withColumn("fields", fields)
-            .select(
-                "entry_id", "log_path", "line_no",
-                line_time(line).alias("ts"),
-                F.when(src != "", src).alias("source"),
-                F.when(parses, centres).alias("centres"),
-                F.col("fields"),
-                F.when(counts_text != "", counts).alias("counts"))
-            .withColumn("weights", F.when(
+    parsed = (log
+              .withColumn("listed_text", listed)
+              .filter(F.col("listed_text") != "")
+              .withColumn("fields", fields)
+              .select(
+                  "entry_id", "log_path", "line_no",
+                  line_time(line).alias("ts"),
+                  F.when(src != "", src).alias("source"),
+                  F.when(parses, centres).alias("centres"),
+                  F.when(counts_text != "", counts).alias("counts")))
+    # The parse runs once per line: the generator keeps later filters on
+    # its outputs from being rewritten into copies of the parse below it.
+    once = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    return (once.withColumn("weights", F.when(
                 F.col("centres").isNotNull()
                 & (F.size("counts") == F.size("centres"))
                 & F.forall("counts", lambda c: c.isNotNull()), F.col("counts")))
-            .drop("fields", "counts"))
+            .drop("counts"))
 
 
 def read_snapshot_log(log: DataFrame) -> DataFrame:
@@ -112,8 +114,8 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole to number its lines, so one log file must fit in
     a task; logs are rolled per host and run, which keeps files bounded.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .text(root).withColumn("log_path", F.input_file_name()))
+    raw = (spark.read.option("recursiveFileLookup", "true")
+           .text(root, wholetext=True).withColumn("log_path", F.input_file_name()))
     lines = F.split(F.col("value"), "\n", -1)
     lines = F.when(F.col("value").endswith("\n"),
                    F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)

@@ -74,3 +74,38 @@ def test_tokenize(spark):
     assert [(r.line_id, r.pos, r.word) for r in rows] == [
         (1, 1, "caf"), (1, 2, "d"), (1, 3, "j"), (1, 4, "vu_2"), (2, 1, "t"),
         (3, 1, "a"), (3, 2, "b"), (3, 3, "a")]
+
+
+def test_read_point_files(spark, tmp_path):
+    from centroidal.sources.points import read_point_files
+    folder = tmp_path / "feeds" / "feed_id=7" / "dt=2026-03-02"
+    folder.mkdir(parents=True)
+    # Made-up point file: a header, a trailing comma and a carriage return.
+    (folder / "part-00000.csv").write_text("x,y\n1,2,\n3,4\r\n")
+    other = tmp_path / "feeds" / "feed_id=12" / "dt=2026-03-03"
+    other.mkdir(parents=True)
+    (other / "part-00000.csv").write_text("5.5,6\n")
+    rows = read_point_files(spark, str(tmp_path / "feeds")).withColumn(
+        "f", parse_features("line")).orderBy("feed_id", "line_no").collect()
+    got = [(r.feed_id, r.line_no, r.line, r.f) for r in rows]
+    assert got == [(7, 1, "x,y", None), (7, 2, "1,2,", [1.0, 2.0]), (7, 3, "3,4\r", [3.0, 4.0]),
+                   (12, 1, "5.5,6", [5.5, 6.0])]
+    assert all(r.path.endswith("part-00000.csv") for r in rows)
+
+
+def test_refine_log_files(spark, tmp_path):
+    from centroidal.plans.snapshots import refine_log_files
+    log = tmp_path / "logs" / "run-1"
+    log.mkdir(parents=True)
+    head = "2026-03-10 07:51:23,310 INFO  metrics.LogReporter - h.feed7.Map.1.kms: "
+    # Made-up reporter log: two snapshots, a gauge line and a cut-off line.
+    (log / "km.log").write_text(
+        head + "[[0.0], [1.0], [10.0], [11.0]]\n"
+        "2026-03-10 07:51:24,000 INFO  metrics.LogReporter - h.numRecordsIn: 5\n"
+        + head + "[[0.0], [1.0], [10.0], [11.0]] [1, 1, 2, 2]\n"
+        + head + "[[0.0], [1.\n")
+    report = str(tmp_path / "report")
+    out = refine_log_files(spark, str(tmp_path / "logs"), k=2, report_path=report)
+    got = sorted((r.centre_no, r.centre) for r in out.collect())
+    assert got == [(1, [10.5]), (1, [10.5]), (2, [0.5]), (2, [0.5])]
+    assert spark.read.parquet(report).count() == 0
