@@ -41,13 +41,15 @@ def estimated_bytes(small: DataFrame, vector_columns=(), nested_vector_columns=(
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                size_bytes: int | None = None, limit: int = BROADCAST_LIMIT_BYTES,
-               **estimate_kwargs) -> DataFrame:
+               cache: bool = False, **estimate_kwargs) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it fits.
 
-    ``small`` is cached first, so measuring it and joining it compute it once.
+    With ``cache`` the small side is kept after it is measured, so an
+    expensive small side is computed once for the measurement and the join.
     """
     if size_bytes is None:
-        small = small.cache()
+        if cache:
+            small = small.cache()
         size_bytes = estimated_bytes(small, **estimate_kwargs)
     side = F.broadcast(small) if size_bytes <= limit else small
     if not on:

@@ -43,7 +43,7 @@ def nearest_centre(points: DataFrame, centres: DataFrame, keys, *,
     K = list(keys)
     arrays = centre_arrays(centres, K, id_col, vector_col)
     near = nearest(features_col, "cs", id_field="id")
-    return (join_small(points, arrays, K, nested_vector_columns=["cs"])
+    return (join_small(points, arrays, K, cache=True, nested_vector_columns=["cs"])
             .withColumn("nn", near)
             .drop("cs")
             .withColumn("nearest_id", F.col("nn.id"))

@@ -34,7 +34,7 @@ keeps lineage flat and lets a lost executor recompute only one round.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -97,6 +97,13 @@ class OnlineRun:
 
     assignments: DataFrame
     model: OnlineModel
+    cached: list = field(default_factory=list)
+
+    def release(self):
+        """Drop the run's cached intermediates once its outputs are written."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
 
 def _centre_schema(key_fields) -> T.StructType:
@@ -383,6 +390,7 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
         carried = ps.join(kinfo.select(*K), K, "left_anti")
 
     st = st.withColumn("small", F.col("batch_lines") <= F.lit(int(max_group_rows))).cache()
+    cached = [pts, st]
     sizes = st.agg(F.sum(F.col("small").cast("int")).alias("small"),
                    F.sum((~F.col("small")).cast("int")).alias("large")).first()
 
@@ -391,7 +399,7 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     state_parts: list[DataFrame] = []
     if sizes["small"]:
         labels, centres, state = _run_small(work, K, key_fields, pts,
-                                            st.filter("small"), prior_centres)
+                                            st.filter("small"), prior_centres, cached)
         label_parts.append(labels)
         centre_parts.append(centres)
         state_parts.append(state)
@@ -419,10 +427,10 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     if not user_keys:
         assignments = assignments.drop(GLOBAL_KEY)
         model = OnlineModel([], model.centres.drop(GLOBAL_KEY), model.state.drop(GLOBAL_KEY))
-    return OnlineRun(assignments, model)
+    return OnlineRun(assignments, model, cached)
 
 
-def _run_small(work, K, key_fields, pts, st_small, prior_centres):
+def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached):
     """Keys whose batch fits one task: the rule applied directly per key."""
     spark = pts.sparkSession
     ctx = st_small.select(*K, "k_used", "n_centres", "f", "q")
@@ -433,6 +441,7 @@ def _run_small(work, K, key_fields, pts, st_small, prior_centres):
     out = (side.groupBy(*K).cogroup(model_side.groupBy(*K))
            .applyInPandas(_make_sequential(K, schema), schema)
            .cache())
+    cached.append(out)
     labels = out.filter(F.col("kind") == "label").select(*K, "seq", "centre_id", "role", "d2")
     centres = out.filter(F.col("kind") == "centre").select(
         *K, "centre_id", F.col("seq").alias("opened_seq"), "is_seed", "centre",

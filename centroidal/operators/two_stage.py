@@ -88,11 +88,14 @@ def two_stage_step(points: DataFrame, keys, k, model: OnlineModel | None, *,
         return first, model
     run = online_kmeans(candidates, K, k, seed=seed, stage=2, prior=model,
                         work_dir=f"{work_dir}/generator", gate_power=gate_power)
-    second = run.assignments.select(*K, "seq", "centre_id", "role", "d2",
-                                    F.lit(2).alias("stage"))
+    second_path = f"{work_dir}/generator_labels"
+    run.assignments.select(*K, "seq", "centre_id", "role", "d2", F.lit(2).alias("stage")) \
+        .write.mode("overwrite").parquet(second_path)
+    second = spark.read.parquet(second_path)
     model_path = f"{work_dir}/model"
     run.model.centres.write.mode("overwrite").parquet(f"{model_path}/centres")
     run.model.state.write.mode("overwrite").parquet(f"{model_path}/state")
+    run.release()
     new_model = OnlineModel(K, spark.read.parquet(f"{model_path}/centres"),
                             spark.read.parquet(f"{model_path}/state"))
     return first.unionByName(second), new_model
