@@ -264,8 +264,18 @@ def initial_cost_np(seeds) -> float:
     return float(np.cumsum(pairs)[-1]) / 2.0
 
 
+BLOCK_CELLS = 2_000_000
+
+
 def _make_sequential(keys: list[str], schema: T.StructType):
-    """The whole rule for one key whose batch is small enough for one task."""
+    """The whole rule for one key whose batch is small enough for one task.
+
+    The model only changes when a point opens a centre, so points are taken
+    in blocks: the block is compared with the current centres in one
+    vectorised step, every point before the first opener is assigned, the
+    opener joins the model, and the next block starts after it.  Sums run
+    in coordinate order, as in the column expressions.
+    """
     names = [f.name for f in schema.fields]
 
     def run(key, points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
@@ -280,41 +290,85 @@ def _make_sequential(keys: list[str], schema: T.StructType):
         q = int(points["q"].iloc[0])
         n_seeds = k_used + SEED_EXTRA
         vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
-        feats = [np.asarray(v, dtype=np.float64) for v in points["features"]]
-        matrix = CentreMatrix(vectors, len(vectors) + min(len(feats), 4 * n_seeds))
-        base = dict(dict.fromkeys(names), **dict(zip(keys, key)))
-        rows = []
-        for seq, x, u in zip(points["seq"].tolist(), feats, points["u"].tolist()):
+        raw = points["features"].tolist()
+        lens = np.array([len(v) for v in raw])
+        seqs = points["seq"].to_numpy()
+        draws = points["u"].to_numpy(dtype=np.float64)
+        matrix = CentreMatrix(vectors, len(vectors) + min(len(raw), 4 * n_seeds))
+        total = len(raw)
+        label_id = np.zeros(total, dtype=np.int64)
+        label_role = np.empty(total, dtype=object)
+        label_d2 = np.zeros(total)
+        opened = []
+        i = 0
+        span = 16
+        while i < total:
             if n < n_seeds:
+                x = np.asarray(raw[i], dtype=np.float64)
                 n += 1
                 matrix.add(x)
-                rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=SEED, d2=0.0))
-                rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=True,
-                                 centre=x.tolist()))
+                label_id[i], label_role[i] = n, SEED
+                opened.append((i, n, True))
                 if n == n_seeds:
-                    f = initial_cost_np([matrix.data[i, :matrix.lengths[i]]
-                                         for i in range(n_seeds)])
+                    f = initial_cost_np([matrix.data[r, :matrix.lengths[r]]
+                                         for r in range(n_seeds)])
+                i += 1
                 continue
-            d2s = matrix.distances(x)
-            j = int(np.argmin(d2s))
-            d2 = float(d2s[j])
-            if d2 > 0 and (f == 0 or u * f <= d2):
+            m = lens[i]
+            used = matrix.used
+            block = max(1, min(span, BLOCK_CELLS // max(1, used * m)))
+            end = min(total, i + block)
+            same = np.nonzero(lens[i:end] != m)[0]
+            if len(same):
+                end = i + int(same[0])
+            if matrix.lengths[:used].max() > m or m > matrix.width or end - i == 1:
+                xs = [np.asarray(raw[i], dtype=np.float64)]
+                d2s = matrix.distances(xs[0])[None, :]
+            else:
+                xs = np.asarray(raw[i:end], dtype=np.float64)
+                z = xs[:, None, :] - matrix.data[None, :used, :m]
+                d2s = np.cumsum(z * z, axis=2)[:, :, -1]
+            nearest_ids = np.argmin(d2s, axis=1)
+            best = d2s[np.arange(len(d2s)), nearest_ids]
+            opens = (best > 0) & ((f == 0) | (draws[i:i + len(best)] * f <= best))
+            hits = np.nonzero(opens)[0]
+            stop = int(hits[0]) if len(hits) else len(best)
+            label_id[i:i + stop] = nearest_ids[:stop] + 1
+            label_role[i:i + stop] = ASSIGNED
+            label_d2[i:i + stop] = best[:stop]
+            # Grow the block while no point opens; shrink it near openers.
+            span = max(16, 2 * stop) if len(hits) else min(4 * span, 4096)
+            if len(hits):
+                at = i + stop
+                d2 = float(best[stop])
                 n += 1
-                matrix.add(x)
-                rows.append(dict(base, kind="label", seq=seq, centre_id=n, role=OPENED, d2=d2))
-                rows.append(dict(base, kind="centre", seq=seq, centre_id=n, is_seed=False,
-                                 centre=x.tolist()))
+                matrix.add(np.asarray(raw[at], dtype=np.float64))
+                label_id[at], label_role[at], label_d2[at] = n, OPENED, d2
+                opened.append((at, n, False))
                 if f == 0:
                     f = d2
                 q += 1
                 if q >= k_used:
                     q = 0
                     f = f * 10
+                i = at + 1
             else:
-                rows.append(dict(base, kind="label", seq=seq, centre_id=j + 1,
-                                 role=ASSIGNED, d2=d2))
-        rows.append(dict(base, kind="state", f=f, q=q, n_centres=n))
-        return pd.DataFrame(rows, columns=names)
+                i += len(best)
+        key_cols = {k: [v] * (total + len(opened) + 1) for k, v in zip(keys, key)}
+        out = pd.DataFrame({
+            **key_cols,
+            "kind": ["label"] * total + ["centre"] * len(opened) + ["state"],
+            "seq": list(seqs) + [int(seqs[a]) for a, _, _ in opened] + [None],
+            "centre_id": list(label_id) + [c for _, c, _ in opened] + [None],
+            "role": list(label_role) + [None] * (len(opened) + 1),
+            "d2": list(label_d2) + [None] * (len(opened) + 1),
+            "is_seed": [None] * total + [s for _, _, s in opened] + [None],
+            "centre": [None] * total + [list(raw[a]) for a, _, _ in opened] + [None],
+            "f": [None] * (total + len(opened)) + [f],
+            "q": [None] * (total + len(opened)) + [q],
+            "n_centres": [None] * (total + len(opened)) + [n],
+        })
+        return out[names]
 
     return run
 
