@@ -109,3 +109,22 @@ def test_to_points_odd_rows(spark, odd):
     pts = events.to_points(spark, odd)
     assert pts.count() == pts.select("seq").distinct().count()
     assert pts.filter(F.size("features") != 2).count() == 0
+
+
+def test_to_points_rules(spark):
+    from datetime import datetime
+    from centroidal.sources.events import to_points
+    t = datetime(2026, 3, 2)
+    # Made-up events: copies, an ambiguous id, bad props and values.
+    rows = [
+        (1, t, 1, "view", 1.0, '{"k": 69}'), (1, t, 1, "view", 1.0, '{"k": 69}'),
+        (2, t, 1, "view", 2.0, '{"k": 1}'), (2, t, 2, "view", 2.0, '{"k": 1}'),
+        (3, t, 1, None, 3.0, '{"k": 2.5}'), (4, t, 1, "click", float("nan"), '{"k": 1}'),
+        (5, t, 1, "click", 5.0, '{"k": "7"}'), (6, t, 1, "click", 6.0, "[1]"),
+        (7, t, 1, "click", 7.0, None), (8, t, 1, "click", 8.0, '{"j": 1}'),
+        (9, t, 1, " Click", 9.0, '{"k": 1e400}'), (10, t, 1, " Click", 10.0, '{"k": -3}'),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp, user_id long, "
+                                     "event_type string, value double, props string")
+    got = sorted((r.seq, r.event_type, r.features) for r in to_points(df).collect())
+    assert got == [(1, "view", [1.0, 69.0]), (3, None, [3.0, 2.5]), (10, " Click", [10.0, -3.0])]
