@@ -448,6 +448,17 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     sizes = st.agg(F.sum(F.col("small").cast("int")).alias("small"),
                    F.sum((~F.col("small")).cast("int")).alias("large")).first()
 
+    if not sizes["small"] and not sizes["large"]:
+        empty = pts.select(*K, "seq", F.lit(None).cast("bigint").alias("centre_id"),
+                           F.lit(None).cast("string").alias("role"),
+                           F.lit(None).cast("double").alias("d2")).limit(0)
+        model = prior or OnlineModel(K, prior_centres, st.select(
+            *K, "k_used", "n_centres", "f", "q", "lines", "last_seq").limit(0))
+        if not user_keys:
+            empty = empty.drop(GLOBAL_KEY)
+            model = OnlineModel([], model.centres.drop(GLOBAL_KEY), model.state.drop(GLOBAL_KEY))
+        return OnlineRun(empty, model, cached)
+
     label_parts: list[DataFrame] = []
     centre_parts: list[DataFrame] = [prior_centres]
     state_parts: list[DataFrame] = []

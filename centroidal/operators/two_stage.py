@@ -77,15 +77,13 @@ def two_stage_step(points: DataFrame, keys, k, model: OnlineModel | None, *,
     spark = points.sparkSession
     K = list(keys)
     gate_power = 2 if gate == "sqrt" else 1
-    gated_path = f"{work_dir}/gated"
-    classify(points, K, model, seed=seed, gate_power=gate_power) \
-        .write.mode("overwrite").parquet(gated_path)
-    gated = spark.read.parquet(gated_path)
-    first = gated.filter(~F.col("candidate")).select(
-        *K, "seq", "centre_id", F.lit(ASSIGNED).alias("role"), "d2", F.lit(1).alias("stage"))
+    gated = classify(points, K, model, seed=seed, gate_power=gate_power).cache()
+    first_path = f"{work_dir}/classified_labels"
+    gated.filter(~F.col("candidate")).select(
+        *K, "seq", "centre_id", F.lit(ASSIGNED).alias("role"), "d2", F.lit(1).alias("stage")) \
+        .write.mode("overwrite").parquet(first_path)
+    first = spark.read.parquet(first_path)
     candidates = gated.filter("candidate").select(*K, "seq", "features")
-    if candidates.isEmpty():
-        return first, model
     run = online_kmeans(candidates, K, k, seed=seed, stage=2, prior=model,
                         work_dir=f"{work_dir}/generator", gate_power=gate_power)
     second_path = f"{work_dir}/generator_labels"
@@ -96,6 +94,7 @@ def two_stage_step(points: DataFrame, keys, k, model: OnlineModel | None, *,
     run.model.centres.write.mode("overwrite").parquet(f"{model_path}/centres")
     run.model.state.write.mode("overwrite").parquet(f"{model_path}/state")
     run.release()
+    gated.unpersist()
     new_model = OnlineModel(K, spark.read.parquet(f"{model_path}/centres"),
                             spark.read.parquet(f"{model_path}/state"))
     return first.unionByName(second), new_model

@@ -176,8 +176,13 @@ def online_cost(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.lit(0.0)).alias("cost"))
 
 
-def reference_centre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centre counts where an opening point is counted twice."""
+def centre_counts_openers_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre counts as the point-count gauge keeps them.
+
+    A centre's opening point is counted when it opens and again when it is
+    labelled, so an opened centre counts 2 plus its assigned lines and a
+    seed 1 plus its assigned lines.
+    """
     a = _clustering(spark, data_dir).assignments
     return a.groupBy("feed_id", "centre_id").agg(
         F.sum(F.when(F.col("role") == OPENED, 2).otherwise(1)).cast("bigint").alias("count"))
