@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from centroidal.functions import vectors as V
 from centroidal.operators.lloyd import lloyd_kmeans, refine_lists
 from centroidal.operators.neighbours import nearest_centre
-from centroidal.operators.online import (OPENED, SEED, SEED_EXTRA, OnlineRun,
+from centroidal.operators.online import (OPENED, SEED_EXTRA, OnlineRun,
                                          direct_phase_length_col, initial_cost,
                                          online_kmeans)
 from centroidal.operators.ranking import SNAPSHOT_SIZE, top_centres
