@@ -186,7 +186,8 @@ class CentreMatrix:
         return d2
 
 
-def _make_replay(keys: list[str], cap: int, schema: T.StructType):
+def _make_replay(keys: list[str], cap: int, schema: T.StructType,
+                 max_centres: int | None = None):
     names = [f.name for f in schema.fields]
 
     def replay(key, survivors: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
@@ -210,6 +211,7 @@ def _make_replay(keys: list[str], cap: int, schema: T.StructType):
             d2 = float(d2s[int(np.argmin(d2s))])
             if d2 > 0 and (f == 0 or u * f <= d2):
                 n += 1
+                _check_size(n, max_centres, key)
                 matrix.add(x)
                 rows.append(dict(blank, **dict(zip(keys, key)), kind="centre",
                                  centre_id=n, opened_seq=int(seq), centre=x.tolist()))
@@ -227,6 +229,15 @@ def _make_replay(keys: list[str], cap: int, schema: T.StructType):
     return replay
 
 
+class ModelTooLarge(RuntimeError):
+    """A key's model grew past the configured number of centres."""
+
+
+def _check_size(n: int, max_centres: int | None, key) -> None:
+    if max_centres is not None and n > max_centres:
+        raise ModelTooLarge(f"model for key {key} exceeds {max_centres} centres")
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -267,7 +278,7 @@ def initial_cost_np(seeds) -> float:
 BLOCK_CELLS = 2_000_000
 
 
-def _make_sequential(keys: list[str], schema: T.StructType):
+def _make_sequential(keys: list[str], schema: T.StructType, max_centres: int | None = None):
     """The whole rule for one key whose batch is small enough for one task.
 
     The model only changes when a point opens a centre, so points are taken
@@ -342,6 +353,7 @@ def _make_sequential(keys: list[str], schema: T.StructType):
                 at = i + stop
                 d2 = float(best[stop])
                 n += 1
+                _check_size(n, max_centres, key)
                 matrix.add(np.asarray(raw[at], dtype=np.float64))
                 label_id[at], label_role[at], label_d2[at] = n, OPENED, d2
                 opened.append((at, n, False))
@@ -377,7 +389,7 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                   prior: OnlineModel | None = None, work_dir: str | None = None,
                   max_group_rows: int = 200_000, max_survivors: int = 50_000,
                   growth: int = 4, default_k: int = 30, gate_power: int = 1,
-                  draws: str | None = None) -> OnlineRun:
+                  draws: str | None = None, max_centres: int | None = None) -> OnlineRun:
     """Cluster ``points`` (keys..., ``seq``, ``features``) one pass per key.
 
     ``k`` is the phase length: an int, or a DataFrame of keys and ``k_used``
@@ -391,6 +403,13 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     the prefilter rounds, where no task holds more than ``max_survivors``
     points of a key.  Both give the same answer.
 
+    ``draws`` names a column of caller-supplied draws to use instead of the
+    hashed ones.  ``gate_power`` 2 opens with probability
+    ``sqrt(min(d2 / f, 1))`` (``u * u * f <= d2``), the second stage of the
+    two-stage clusterer.  ``max_centres`` makes the job fail clearly when a
+    key's model would grow past that many centres, instead of exhausting
+    memory.
+
     Returns the labels of ``points`` (keys, ``seq, centre_id, role, d2``)
     and the model after them.
     """
@@ -464,14 +483,15 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     state_parts: list[DataFrame] = []
     if sizes["small"]:
         labels, centres, state = _run_small(work, K, key_fields, pts,
-                                            st.filter("small"), prior_centres, cached)
+                                            st.filter("small"), prior_centres, cached,
+                                            max_centres)
         label_parts.append(labels)
         centre_parts.append(centres)
         state_parts.append(state)
     if sizes["large"]:
         labels, centres, state = _run_rounds(work, K, key_fields, pts,
                                              st.filter(~F.col("small")), prior_centres,
-                                             max_survivors, growth)
+                                             max_survivors, growth, max_centres)
         label_parts.append(labels)
         centre_parts.append(centres)
         state_parts.append(state)
@@ -495,7 +515,7 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     return OnlineRun(assignments, model, cached)
 
 
-def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached):
+def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached, max_centres=None):
     """Keys whose batch fits one task: the rule applied directly per key."""
     spark = pts.sparkSession
     ctx = st_small.select(*K, "k_used", "n_centres", "f", "q")
@@ -504,7 +524,7 @@ def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached):
         *K, "centre_id", "centre")
     schema = _sequential_schema(key_fields)
     out = (side.groupBy(*K).cogroup(model_side.groupBy(*K))
-           .applyInPandas(_make_sequential(K, schema), schema)
+           .applyInPandas(_make_sequential(K, schema, max_centres), schema)
            .cache())
     cached.append(out)
     labels = out.filter(F.col("kind") == "label").select(*K, "seq", "centre_id", "role", "d2")
@@ -521,7 +541,8 @@ def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached):
     return labels, centres, state
 
 
-def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, growth):
+def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, growth,
+                max_centres=None):
     """Keys too large for one task: seeds, then prefilter rounds, then labels."""
     spark = pts.sparkSession
     pts_path = f"{work}/points"
@@ -580,7 +601,7 @@ def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, grow
                   "max_seq", "bounds", "frontier", "done"))
 
     replay_schema = _replay_schema(key_fields)
-    replay = _make_replay(K, max_survivors, replay_schema)
+    replay = _make_replay(K, max_survivors, replay_schema, max_centres)
     rnd = 0
     while True:
         st_path = f"{work}/state_{rnd}"

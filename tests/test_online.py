@@ -143,3 +143,10 @@ def test_no_label_refers_to_later_centre(spark):
     opened = {r.centre_id: r.opened_seq for r in run.model.centres.collect()}
     for r in run.assignments.collect():
         assert opened[r.centre_id] <= r.seq
+
+
+def test_max_centres_fails_clearly(spark):
+    rows = [(i, [float(i * i)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, features array<double>")
+    with pytest.raises(Exception, match="exceeds 30 centres"):
+        online_kmeans(df, (), 16, max_centres=30).assignments.collect()
