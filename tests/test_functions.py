@@ -109,3 +109,36 @@ def test_refine_log_files(spark, tmp_path):
     got = sorted((r.centre_no, r.centre) for r in out.collect())
     assert got == [(1, [10.5]), (1, [10.5]), (2, [0.5]), (2, [0.5])]
     assert spark.read.parquet(report).count() == 0
+
+
+def _plain_parse(line):
+    """The validity rule written out directly, to compare with the column expression."""
+    import re
+    fields = line.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if not fields:
+        return None
+    out = []
+    for f in fields:
+        t = f.strip("".join(chr(c) for c in range(0x21)))
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t, re.ASCII):
+            return None
+        v = float(t)
+        if math.isinf(v):
+            return None
+        out.append(v)
+    return out
+
+
+def test_point_parsing_matches_plain_rule_on_random_lines(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up lines from an alphabet that mixes digits, signs, separators and odd spaces.
+    alphabet = list("0123456789+-.eE,, ") + ["\t", "\r", "\x00", " ", "　", "１", "x"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    lines += ["9" * 400 + "e9", "1e308,1e309", "-0,+0.", ".5e-3,5."]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r.f for r in df.select("line", parse_features("line").alias("f")).collect()}
+    for line in lines:
+        assert got[line] == _plain_parse(line), repr(line)
