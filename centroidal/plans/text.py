@@ -19,7 +19,7 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word over all documents."""
-    docs = table(spark, data_dir, "documents")
+    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
     return words.word_count(tokenize(docs, id_col="doc_id"))
 
 
