@@ -39,14 +39,45 @@ def estimated_bytes(small: DataFrame, vector_columns=(), nested_vector_columns=(
                + doubles * DOUBLE_BYTES)
 
 
+EXPANSION = 10
+UNBOUNDED_OPERATORS = ("Generate", "Expand", "Python", "InPandas", "ArrowEval", "Join",
+                       "Window", "Union")
+
+
+def planned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate for ``df``, when it bounds the data.
+
+    For scans with projections, filters and aggregates the estimate comes
+    from the stored file sizes and is an upper bound on the stored size.
+    Plans with operators that can multiply rows (generators, joins, unions,
+    windows) or run Python give ``None``.  No job runs.
+    """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        text = plan.toString()
+        # Row-multiplying or opaque operators make the estimate no bound.
+        if any(op in text for op in UNBOUNDED_OPERATORS):
+            return None
+        return int(str(plan.stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                size_bytes: int | None = None, limit: int = BROADCAST_LIMIT_BYTES,
                cache: bool = False, **estimate_kwargs) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it fits.
 
-    With ``cache`` the small side is kept after it is measured, so an
-    expensive small side is computed once for the measurement and the join.
+    The size is taken from the plan's statistics when they bound it well
+    under the limit; otherwise the small side is measured with a job.  With
+    ``cache`` a measured small side is kept, so an expensive small side is
+    computed once for the measurement and the join.
     """
+    if size_bytes is None:
+        planned = planned_bytes(small)
+        if planned is not None and planned * EXPANSION <= limit:
+            # Stored size times a generous decompression factor is a bound.
+            size_bytes = planned * EXPANSION
     if size_bytes is None:
         if cache:
             small = small.cache()
