@@ -150,3 +150,19 @@ def test_max_centres_fails_clearly(spark):
     df = spark.createDataFrame(rows, "seq long, features array<double>")
     with pytest.raises(Exception, match="exceeds 30 centres"):
         online_kmeans(df, (), 16, max_centres=30).assignments.collect()
+
+
+def test_two_stage_matches_plain_rule(spark):
+    from centroidal.operators.two_stage import two_stage_kmeans
+    from sequential import two_stage
+    rows = _random_rows(9, 240, [2])
+    seqs = [s for s, _ in rows]
+    lo, hi = min(seqs), max(seqs)
+    chunks = 4
+    width = -(-(hi - lo + 1) // chunks)
+    bounds = [(lo + c * width, min(hi, lo + (c + 1) * width - 1)) for c in range(chunks)]
+    want = two_stage(rows, two_stage_phase_length(50), bounds)
+    df = spark.createDataFrame(rows, "seq long, features array<double>")
+    run = two_stage_kmeans(df, 50, chunks=chunks)
+    got = {r.seq: (r.centre_id, r.role, r.d2, r.stage) for r in run.assignments.collect()}
+    assert got == want
