@@ -128,3 +128,35 @@ def test_to_points_rules(spark):
                                      "event_type string, value double, props string")
     got = sorted((r.seq, r.event_type, r.features) for r in to_points(df).collect())
     assert got == [(1, "view", [1.0, 69.0]), (3, None, [3.0, 2.5]), (10, " Click", [10.0, -3.0])]
+
+
+def test_lloyd_kmeans_matches_plain_loop(spark, sf001):
+    import os
+    import pyarrow.parquet as pq
+    t = pq.read_table(os.path.join(sf001, "embeddings.parquet")).to_pydict()
+    pts = [[float(x) for x in e] for _, e in sorted(zip(t["vec_id"], t["embedding"]))
+           if e is not None and len(e) > 0]
+    k = 10
+    centres = [list(pts[i * k // (k + 1)]) for i in range(k)]
+    for _ in range(100):
+        labels = []
+        for p in pts:
+            best, arg = None, None
+            for j, c in enumerate(centres):
+                d = 0.0
+                for a, b in zip(p, c):
+                    d += (a - b) * (a - b)
+                if best is None or d < best:
+                    best, arg = d, j
+            labels.append(arg)
+        new = []
+        for j in range(k):
+            members = [p for p, lab in zip(pts, labels) if lab == j]
+            new.append([sum(col) / len(members) for col in zip(*members)] if members
+                       else centres[j])
+        if new == centres:
+            break
+        centres = new
+    got = {r.centre_no: r.centre for r in embeddings.lloyd_kmeans(spark, sf001).collect()}
+    for j in range(k):
+        assert got[j + 1] == pytest.approx(centres[j], abs=1e-9)
