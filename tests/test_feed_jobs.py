@@ -82,3 +82,35 @@ def test_cluster_and_refine_matches_plain_lloyd(spark, feed_tables):
         centres, _, _ = lloyd_np(listed, [listed[p] for p in prefix_positions(k)], 100)
         for i, c in enumerate(centres):
             assert final[(feed, i + 1)] == pytest.approx(c)
+
+
+@pytest.fixture(scope="module")
+def start_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("start-tables")
+    t0, t1 = datetime(2026, 3, 2), datetime(2026, 3, 3)
+    # Made-up uploads: centre 2 is moved by a later upload, centre 4 withdrawn.
+    spark.createDataFrame([
+        (1, 5, 1, [0.0, 0.0], t0), (2, 5, 2, [9.0, 9.0], t0), (3, 5, 2, [10.0, 0.0], t1),
+        (4, 5, 3, [50.0, 50.0], t0), (5, 5, 4, [1.0, 1.0], t0), (6, 5, 4, None, t1)],
+        "start_id long, feed_id long, centre_no int, centre array<double>, supplied_at timestamp") \
+        .write.parquet(str(folder / "start_centres.parquet"))
+    lines = ["5,0", "1,0", "0,1", "10,1", "11", "x,y"]
+    spark.createDataFrame(
+        [(i + 1, 5, "p", i + 1, t0, None, line) for i, line in enumerate(lines)],
+        "line_id long, feed_id long, path string, line_no long, arrived_at timestamp, "
+        "emitted_at timestamp, line string").write.parquet(str(folder / "point_lines.parquet"))
+    return str(folder)
+
+
+def test_start_centre_jobs(spark, start_tables):
+    near = {r.line_id: (r.centre_no, r.d2) for r in
+            feeds.nearest_start_centre(spark, start_tables).collect()}
+    # "5,0" is 25 from both centre 1 and centre 2: the lower number wins.
+    assert near == {1: (1, 25.0), 2: (1, 1.0), 3: (1, 1.0), 4: (2, 1.0), 5: (2, 1.0)}
+    means = {r.centre_no: (r.centre, r.size) for r in
+             feeds.cluster_means(spark, start_tables).collect()}
+    assert means[1] == ([2.0, 1.0 / 3.0], 3)
+    assert means[2] == ([10.5, 0.5], 2)
+    assert means[3] == ([50.0, 50.0], 0)
+    shift = feeds.centre_shift(spark, start_tables).first().shift
+    assert shift == pytest.approx((4 + 1 / 9) ** 0.5 + 0.5 ** 0.5)
