@@ -19,6 +19,8 @@ from centroidal.sources.tables import table
 
 SPAN = 13
 SHORTEST = 4
+#: Hash bits that earlier levels leave out: a chance match there only makes a candidate for the next level.
+SPARED_BITS = np.uint64(16)
 
 
 def levels(span: int, shortest: int = SHORTEST) -> list[int]:
@@ -29,13 +31,18 @@ def levels(span: int, shortest: int = SHORTEST) -> list[int]:
     return lengths
 
 
-def _marked(batch: WordBatch, hashes: np.ndarray, marks: list[np.ndarray | None]) -> np.ndarray:
+def _keys(hashes: np.ndarray, last: bool) -> np.ndarray:
+    """What a level's windows are compared by."""
+    return (hashes if last else hashes >> SPARED_BITS).view(np.int64)
+
+
+def _marked(batch: WordBatch, hashes: np.ndarray, marks: list[np.ndarray | None], last: bool = False) -> np.ndarray:
     """Which words start a window whose hash is among their own text's marks."""
-    out = np.zeros(len(hashes), bool)
+    out, hashes = np.zeros(len(hashes), bool), _keys(hashes, last)
     for i, known in enumerate(marks):
         if known is not None and len(known):
             part = slice(batch.first[i], batch.first[i + 1])
-            out[part] = np.isin(hashes[part], np.asarray(known, np.int64).view(np.uint64))
+            out[part] = np.isin(hashes[part], np.asarray(known, np.int64))
     return out
 
 
@@ -77,10 +84,11 @@ def level_windows(rows: DataFrame, lengths: list[int], level: int) -> DataFrame:
     """``(doc_id, hash)``: each document's distinct windows of a level that could be shared."""
     def work(batch: WordBatch, frame: pd.DataFrame) -> pd.DataFrame:
         hashes, chosen = candidates(batch, frame["marks"].tolist(), lengths, level)
-        found = pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[batch.text_of[chosen]], "hash": hashes[chosen].view(np.int64)})
-        return found.drop_duplicates()
+        found = pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[batch.text_of[chosen]],
+                              "hash": _keys(hashes[chosen], level == len(lengths) - 1)})
+        return found.sort_values(["hash", "doc_id"]).drop_duplicates()  # in order, they compress better
 
-    return by_batch(rows.where("doc_id is not null and first_copy is null").select("doc_id", "text", "marks"), work,
+    return by_batch(rows.where("first_copy is null").select("doc_id", "text", "marks"), work,
                     "doc_id bigint, hash bigint")
 
 
@@ -100,7 +108,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     that share a doc_id are one document.  Exact copies of an earlier text are settled by a digest of the whole text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    digests = docs.where("doc_id is not null").select("doc_id", F.sha2("text", 256).alias("digest"))
+    # Every join below deals out the same rows by doc_id, so that Spark shuffles the texts once.
+    nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
+    digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.max("doc_id").alias("last_copy")).where(
         "first_copy < last_copy")
     copies = digests.join(first, "digest").where("doc_id > first_copy").groupBy("doc_id").agg(F.min("first_copy").alias("first_copy"))
@@ -112,7 +122,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
     def cut(batch: WordBatch, frame: pd.DataFrame) -> pd.DataFrame:
         hashes, _ = batch.windows(span)
-        starts = np.flatnonzero(_marked(batch, hashes, frame["marks"].tolist()))
+        starts = np.flatnonzero(_marked(batch, hashes, frame["marks"].tolist(), True))
         change = np.zeros(len(hashes) + 1, np.int64)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + span, -1)
@@ -131,6 +141,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     # As strings, ids next to nulls stay whole numbers in pandas.
     last = whole.join(marks, "doc_id", "left").select(
         F.col("doc_id").cast("string"), "text", F.col("first_copy").isNotNull().alias("copied"), "marks")
+    last = last.union(nameless.select(F.lit(None), "text", F.lit(False), F.lit(None)))
     return by_batch(last, cut, "doc_id string, n_words bigint, n_removed bigint, kept string").withColumn(
         "doc_id", F.col("doc_id").cast("bigint"))
 
