@@ -94,9 +94,13 @@ def level_windows(rows: DataFrame, lengths: list[int], level: int) -> DataFrame:
 
 def shared_windows(windows: DataFrame, last: bool) -> DataFrame:
     """``(doc_id, marks)``: windows that another document has, on the ``last`` level one with a smaller doc_id."""
-    owners = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = windows.join(owners.select("hash", "low"), "hash")
-    return (shared.where("doc_id > low") if last else shared).groupBy("doc_id").agg(F.collect_list("hash").alias("marks"))
+    owners = windows.groupBy("hash")
+    if last:
+        shared = windows.join(owners.agg(F.min("doc_id").alias("low")), "hash").where("doc_id > low")
+    else:
+        several = owners.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        shared = windows.join(several.select("hash"), "hash")
+    return shared.groupBy("doc_id").agg(F.collect_list("hash").alias("marks"))
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -110,7 +114,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     # Every join below deals out the same rows by doc_id, so that Spark shuffles the texts once.
     nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
+    digests = docs.select("doc_id", F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.max("doc_id").alias("last_copy")).where(
         "first_copy < last_copy")
     copies = digests.join(first, "digest").where("doc_id > first_copy").groupBy("doc_id").agg(F.min("first_copy").alias("first_copy"))
