@@ -15,7 +15,7 @@ from centroidal.session import scratch_dir
 from centroidal.sources.tables import table
 
 DIMENSIONS = ["source", "lang", "topic"]
-TEMPERATURE = 0.5
+TEMPERATURE = 0.8
 SEED = 20
 SWEEPS, MOST_ROUNDS, TOLERANCE = 4, 12, 1e-4
 #: A text's topic is the first whose pattern it contains.
