@@ -654,10 +654,13 @@ def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, grow
 
     # Label every point against the centres open when it arrived.
     new_centres = _union_all(centre_parts[1:]) if len(centre_parts) > 1 else None
-    arrays = _union_all(centre_parts).groupBy(*K).agg(F.array_sort(F.collect_list(
+    # Those of earlier batches were open for all rows of this one, late arrivals included.
+    earlier = prior_centres.withColumn("opened_seq", F.lit(None).cast("bigint"))
+    arrays = _union_all([earlier, *centre_parts[1:]]).groupBy(*K).agg(F.array_sort(F.collect_list(
         F.struct("centre_id", "opened_seq", "is_seed", "centre"))).alias("cs"))
     own = F.try_element_at(F.filter("cs", lambda c: c["opened_seq"] == F.col("seq")), F.lit(1))
-    near = nearest("features", "cs", keep=lambda c: c["opened_seq"] < F.col("seq"))
+    near = nearest("features", "cs", keep=lambda c: (
+        c["opened_seq"].isNull() | (c["opened_seq"] < F.col("seq"))))
     labelled = (join_small(pts, arrays, K, nested_vector_columns=["cs"])
                 .withColumn("own", own).withColumn("nn", near)
                 .select(*K, "seq",

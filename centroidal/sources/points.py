@@ -115,8 +115,9 @@ def ingest_point_lines(point_lines: DataFrame, points_path: str,
      .write.mode("overwrite").partitionBy("feed_id").parquet(points_path))
     (quarantined_columns(typed)
      .write.mode("overwrite").parquet(quarantine_path))
+    # A partition column's type is guessed from the folder names on reading.
     points = spark.read.parquet(points_path).select(
-        "line_id", "feed_id", "path", "line_no", "arrived_at", "emitted_at",
+        "line_id", F.col("feed_id").cast("bigint").alias("feed_id"), "path", "line_no", "arrived_at", "emitted_at",
         "features", "dims")
     return points, spark.read.parquet(quarantine_path)
 

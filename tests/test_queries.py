@@ -123,11 +123,13 @@ def test_to_points_rules(spark):
         (5, t, 1, "click", 5.0, '{"k": "7"}'), (6, t, 1, "click", 6.0, "[1]"),
         (7, t, 1, "click", 7.0, None), (8, t, 1, "click", 8.0, '{"j": 1}'),
         (9, t, 1, " Click", 9.0, '{"k": 1e400}'), (10, t, 1, " Click", 10.0, '{"k": -3}'),
+        (11, t, 1, "view", 1.0, '{"k": 4}'), (11, t, 1, "view", None, '{"k": 4}'),
     ]
     df = spark.createDataFrame(rows, "event_id long, ts timestamp, user_id long, "
                                      "event_type string, value double, props string")
     got = sorted((r.seq, r.event_type, r.features) for r in to_points(df).collect())
-    assert got == [(1, "view", [1.0, 69.0]), (3, None, [3.0, 2.5]), (10, " Click", [10.0, -3.0])]
+    assert got == [(1, "view", [1.0, 69.0]), (3, None, [3.0, 2.5]), (10, " Click", [10.0, -3.0]),
+                   (11, "view", [1.0, 4.0])]
 
 
 def test_lloyd_kmeans_matches_plain_loop(spark, sf001):
