@@ -90,6 +90,17 @@ def format_double(x) -> Column:
 
     Plain notation with at least one fractional digit for
     ``0.001 <= |v| < 1e7`` and zero, otherwise ``<mantissa>E<exponent>``.
-    Spark's cast to string already follows this form for doubles.
+    The cast to string has this form, but some Java versions write too many digits (1.9999999999999998E23 for
+    2e23); numbers of 16 digits or more are therefore tried with fewer.
     """
-    return _col(x).cast("string")
+    x = _col(x)
+    text = x.cast("string")
+    digits = F.length(F.regexp_replace(text, r"E.*|[^0-9]|\A-?0\.0*", ""))
+    tries = F.array(*[F.format_string(f"%.{n}e", x) for n in range(17)])
+    short = F.try_element_at(F.filter(tries, lambda t: t.try_cast("double") == x), F.lit(1))
+    plain = F.regexp_replace(short.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    mantissa = F.regexp_extract(short, r"\A[^e]+", 0)
+    power = F.regexp_extract(short, r"e(.+)", 1).try_cast("int").cast("string")
+    scientific = F.concat(mantissa, F.when(mantissa.contains("."), "").otherwise(".0"), F.lit("E"), power)
+    shorter = F.when((F.abs(x) >= 0.001) & (F.abs(x) < 1e7), plain).otherwise(scientific)
+    return F.when(digits < 16, text).otherwise(F.coalesce(shorter, text))

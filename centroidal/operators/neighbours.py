@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import nearest, squared_distance
 from centroidal.operators.joins import join_small
 
 PAIR_BUCKET_ROWS = 2000
-MAX_PAIR_BUCKETS = 64
 
 
 def centre_arrays(centres: DataFrame, keys, id_col: str = "centre_id",
@@ -55,23 +54,24 @@ def pairs_within(rows: DataFrame, group_cols, id_col: str, vector_col: str,
                  buckets: int | None = None) -> DataFrame:
     """Every unordered pair of rows of a group, as ``id_a < id_b`` with ``d2``.
 
-    Rows are hashed into ``buckets`` per group (by default sized from the
-    largest group) and joined bucket pair by bucket pair, so a group holding a
-    third of all rows is spread over ``buckets^2`` join groups.
+    Rows are hashed into ``buckets`` per group (by default as many as keep a
+    bucket of the largest group near ``PAIR_BUCKET_ROWS`` rows), and each pair of
+    buckets is joined once, as its own join group.
     """
     G = list(group_cols)
     if buckets is None:
         largest = rows.groupBy(*G).count().agg(F.max("count")).first()[0] or 0
-        buckets = max(1, min(MAX_PAIR_BUCKETS, math.ceil(largest / PAIR_BUCKET_ROWS)))
-    b = F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets))
-    all_b = F.sequence(F.lit(0), F.lit(buckets - 1))
-    left = rows.select(*G, F.col(id_col).alias("id_a"), F.col(vector_col).alias("va"),
-                       b.alias("bi"), F.explode(all_b).alias("bj"))
-    right = rows.select(*G, F.col(id_col).alias("id_b"), F.col(vector_col).alias("vb"),
-                        b.alias("bj"), F.explode(all_b).alias("bi"))
-    return (left.join(right, G + ["bi", "bj"])
-            .filter(F.col("id_a") < F.col("id_b"))
-            .select(*G, "id_a", "id_b", squared_distance("va", "vb").alias("d2")))
+        buckets = max(1, math.ceil(largest / PAIR_BUCKET_ROWS))
+    own = F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
+    rows = rows.select(*G, F.col(id_col).alias("id"), F.col(vector_col).alias("v"), own.alias("own"))
+    low = rows.select(*G, F.col("id").alias("id_l"), F.col("v").alias("vl"), F.col("own").alias("low"),
+                      F.explode(F.sequence("own", F.lit(buckets - 1))).alias("high"))
+    high = rows.select(*G, F.col("id").alias("id_h"), F.col("v").alias("vh"), F.col("own").alias("high"),
+                       F.explode(F.sequence(F.lit(0), "own")).alias("low"))
+    return (low.join(high, G + ["low", "high"])
+            .filter((F.col("low") < F.col("high")) | (F.col("id_l") < F.col("id_h")))
+            .select(*G, F.least("id_l", "id_h").alias("id_a"), F.greatest("id_l", "id_h").alias("id_b"),
+                    squared_distance("vl", "vh").alias("d2")))
 
 
 def pairwise_distances(rows: DataFrame, group_cols, id_col: str, vector_col: str) -> DataFrame:
@@ -80,16 +80,6 @@ def pairwise_distances(rows: DataFrame, group_cols, id_col: str, vector_col: str
             .withColumn("distance", F.sqrt("d2")).drop("d2"))
 
 
-def closest_pairs(rows: DataFrame, group_cols, id_col: str, vector_col: str,
-                  n: int = 10) -> DataFrame:
-    """The ``n`` smallest pairs of each group by ``d2``, then ids, with ``rank``."""
-    G = list(group_cols)
-    w = Window.partitionBy(*G).orderBy("d2", "id_a", "id_b")
-    return (pairs_within(rows, G, id_col, vector_col)
-            .withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= n))
-
-
 def min_pair_distance(rows: DataFrame, group_cols, id_col: str, vector_col: str,
                       groups: DataFrame) -> DataFrame:
     """Smallest pair distance of each group in ``groups``; -1 below two rows."""
@@ -100,7 +90,6 @@ def min_pair_distance(rows: DataFrame, group_cols, id_col: str, vector_col: str,
             .select(*G, F.coalesce("min_distance", F.lit(-1.0)).alias("min_distance")))
 
 
-
 def pairs_in_row(vectors) -> "F.Column":
     """Every pair of a row's own list of vectors, without leaving the row.
 

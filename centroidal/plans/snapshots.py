@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from centroidal.operators import neighbours
 from centroidal.operators.partitioning import spread
 from centroidal.operators.lloyd import DEFAULT_ROUNDS, prefix_positions, refine_lists
+from centroidal.session import scratch_dir
 from centroidal.sources import snapshot_log as S
 from centroidal.sources.tables import table
 
@@ -18,9 +19,14 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "snapshot_log"))
 
 
-def read_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per snapshot line and centre, with counts where complete."""
-    return S.read_snapshot_log(_log(spark, data_dir))
+def read_snapshot_log(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """One row per snapshot line and centre, with counts where complete.
+
+    Snapshot lines with a value that does not parse are written to ``report_dir``.
+    """
+    log = _log(spark, data_dir)
+    S.unparsable_snapshot_lines(log).write.parquet(report_dir or scratch_dir(spark, "unparsable-snapshots"))
+    return S.read_snapshot_log(log)
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.sources.files import numbered_lines
+
 # A field after trimming: optional sign, digits with optional point and
 # fraction (or a leading point), optional exponent.  Anchored with \A and \z
 # because Java's $ also matches before a final line terminator.
@@ -126,7 +128,7 @@ def feed_ingest_report(point_lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per feed: rows, distinct lines, copies, malformed, valid, off-dimension."""
     rows = point_lines.groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows"))
     parsed = read_points(point_lines).join(
-        F.broadcast(feeds.select("feed_id", "dims")), "feed_id", "left")
+        feeds.select("feed_id", "dims"), "feed_id", "left")
     per_line = parsed.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(~F.col("valid"), 1).otherwise(0)).alias("malformed"),
@@ -142,22 +144,11 @@ def feed_ingest_report(point_lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def read_point_files(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines of point files laid out as ``feed_id=<id>/dt=<day>/*.csv``.
+    """Raw lines of point files laid out as ``feed_id=<id>/dt=<day>/*.csv`` in ``root``.
 
-    ``feed_id`` and ``dt`` come from the folder names (partition discovery),
-    ``path`` is the file, and ``line_no`` the 1-based line number.  Each file
-    is read whole to number its lines, so a single file must fit in a task.
-    Line breaks are ``\\n``; a ``\\r`` before it stays in the line, as in the
-    files.
+    ``feed_id`` and ``dt`` come from the folder names, ``path`` is the file from the last part of
+    ``root`` on, and ``line_no`` the 1-based line number.  A ``\\r`` before a line feed stays in the line.
     """
-    raw = (spark.read.option("recursiveFileLookup", "false")
-           .text(root, wholetext=True)
-           .withColumn("path", F.input_file_name()))
-    lines = F.split(F.col("value"), "\n", -1)
-    # A final line break does not start another line.
-    lines = F.when(F.col("value").endswith("\n"),
-                   F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return (raw.select("feed_id", "path",
-                       F.posexplode(lines).alias("pos", "line"))
-            .select(F.col("feed_id").cast("bigint"), "path",
-                    (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    return numbered_lines(spark, root).select(
+        F.col("feed_id").cast("bigint").alias("feed_id"), F.col("dt").cast("date").alias("dt"),
+        F.regexp_extract("file", r"[^/]+/feed_id=[^/]+/dt=[^/]+/[^/]+\z", 0).alias("path"), "line_no", "line")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.sources.files import numbered_lines
 from centroidal.sources.points import DECIMAL_FIELD
 
 SNAPSHOT_LIST = r"(?s)\[\[.*?\]\]"
@@ -109,15 +110,5 @@ def snapshot_summary(log: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """Log files read line by line as ``log_path, line_no, line``.
-
-    Each file is read whole to number its lines, so one log file must fit in
-    a task; logs are rolled per host and run, which keeps files bounded.
-    """
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .text(root, wholetext=True).withColumn("log_path", F.input_file_name()))
-    lines = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"),
-                   F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return raw.select("log_path", F.posexplode(lines).alias("pos", "line")).select(
-        "log_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    """The lines of all log files in ``root`` as ``log_path, line_no, line``."""
+    return numbered_lines(spark, root, any_folder=True).select(F.col("file").alias("log_path"), "line_no", "line")

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def current_start_centres(changes: DataFrame) -> DataFrame:
-    """Merge the change log into the current centres per feed.
+def merge_upload(stored: DataFrame, upload: DataFrame) -> DataFrame:
+    """The stored latest change of each centre number, brought up to date by ``upload``.
 
     For each ``(feed_id, centre_no)`` the row with the latest ``supplied_at``
-    wins, ties going to the larger ``start_id``; a null centre withdraws the
-    number.  A per-group top-1 is limited on each partition before the
-    shuffle, so a feed with many uploads does not gather in one task.
+    wins, ties going to the larger ``start_id``.  Withdrawals (null centres) are
+    kept, so an older upload that arrives later does not bring a centre back.
     """
-    w = Window.partitionBy("feed_id", "centre_no").orderBy(
-        F.col("supplied_at").desc(), F.col("start_id").desc())
-    return (changes.withColumn("rn", F.row_number().over(w))
-            .filter(F.col("rn") == 1)
-            .filter(F.col("centre").isNotNull())
-            .select("feed_id", F.col("centre_no").cast("int"),
-                    F.col("centre").cast("array<double>"), "supplied_at", "start_id"))
+    names = ["feed_id", "centre_no", "centre", "supplied_at", "start_id"]
+    both = stored.select(names).unionByName(upload.select(names))
+    latest = F.max_by(F.struct(names), F.struct("supplied_at", "start_id"))
+    return both.groupBy("feed_id", "centre_no").agg(latest.alias("latest")).select("latest.*")
 
 
-def merge_upload(current: DataFrame, upload: DataFrame) -> DataFrame:
-    """Apply one more upload (change-log rows) to a current-centres table."""
-    both = current.select("feed_id", "centre_no", "centre", "supplied_at", "start_id") \
-        .unionByName(upload.select("feed_id", "centre_no", "centre", "supplied_at", "start_id"))
-    return current_start_centres(both)
+def current_start_centres(changes: DataFrame) -> DataFrame:
+    """The centres in force after all ``changes``: a whole log or a table kept by :func:`merge_upload`."""
+    return merge_upload(changes.limit(0), changes).filter(F.col("centre").isNotNull()).select(
+        "feed_id", F.col("centre_no").cast("int"), F.col("centre").cast("array<double>"), "supplied_at", "start_id")
