@@ -1,6 +1,8 @@
 """Two-stage online k-means: parallel classifiers and one generator.
 
-Points are taken in chunks of ``seq``.  For each chunk:
+Points are taken in chunks in ``seq`` order.  The first chunk ends with the
+model's seeds and every later one reaches ``growth`` times as far as all before,
+so a table needs few chunks however long it is.  For each chunk:
 
 1. **Classifiers** (parallel, stage 1): every point is compared with its
    key's model as of the end of the previous chunk, joined to the points as
@@ -22,8 +24,9 @@ part of the answer, since they fix how stale the classifiers' model is.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.functions.draws import uniform_draw
@@ -34,11 +37,24 @@ from centroidal.operators.online import (ASSIGNED, GLOBAL_KEY, SEED_EXTRA, Onlin
 from centroidal.session import scratch_dir
 
 
+CANDIDATE = "candidate"
+#: Rows in the first chunk when every key has a model of its own.
+FIRST_KEYED_CHUNK = 1000
+
+
 @dataclass
 class TwoStageRun:
-    assignments: DataFrame   # keys, seq, centre_id, role, d2, stage
+    """What each stage said (keys, ``seq, centre_id, role, d2, stage``) and the model after it."""
+
+    classified: DataFrame   # stage 1: every point compared with a model, candidates marked as such
+    generated: DataFrame    # stage 2: the candidates' final labels
     model: OnlineModel
 
+    @property
+    def assignments(self) -> DataFrame:
+        """Every point's label once, from the stage that decided it."""
+        return self.classified.filter(F.col("role") == ASSIGNED).unionByName(self.generated)
+
 
 def classify(points: DataFrame, keys, model: OnlineModel | None, *, seed: int = 42,
              gate_power: int = 2) -> DataFrame:
@@ -71,70 +87,77 @@ def classify(points: DataFrame, keys, model: OnlineModel | None, *, seed: int =
 
 
 def two_stage_step(points: DataFrame, keys, k, model: OnlineModel | None, *,
-                   seed: int = 42, gate: str = "sqrt",
-                   work_dir: str) -> tuple[DataFrame, OnlineModel]:
+                   seed: int = 42, gate: str = "sqrt", work_dir: str) -> TwoStageRun:
     """One chunk: classify against ``model``, then run the generator on candidates."""
     spark = points.sparkSession
     K = list(keys)
     gate_power = 2 if gate == "sqrt" else 1
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
     gated = classify(points, K, model, seed=seed, gate_power=gate_power).cache()
-    first_path = f"{work_dir}/classified_labels"
-    gated.filter(~F.col("candidate")).select(
-        *K, "seq", "centre_id", F.lit(ASSIGNED).alias("role"), "d2", F.lit(1).alias("stage")) \
-        .write.mode("overwrite").parquet(first_path)
-    first = spark.read.parquet(first_path)
-    candidates = gated.filter("candidate").select(*K, "seq", "features")
-    run = online_kmeans(candidates, K, k, seed=seed, stage=2, prior=model,
-                        work_dir=f"{work_dir}/generator", gate_power=gate_power)
-    second_path = f"{work_dir}/generator_labels"
-    run.assignments.select(*K, "seq", "centre_id", "role", "d2", F.lit(2).alias("stage")) \
-        .write.mode("overwrite").parquet(second_path)
-    second = spark.read.parquet(second_path)
-    model_path = f"{work_dir}/model"
-    run.model.centres.write.mode("overwrite").parquet(f"{model_path}/centres")
-    run.model.state.write.mode("overwrite").parquet(f"{model_path}/state")
+    role = F.when(F.col("candidate"), CANDIDATE).otherwise(ASSIGNED)
+    classified = stored(gated.filter(F.col("centre_id").isNotNull()).select(
+        *K, "seq", "centre_id", role.alias("role"), "d2", F.lit(1).alias("stage")), "classified")
+    run = online_kmeans(gated.filter("candidate").select(*K, "seq", "features"), K, k, seed=seed, stage=2,
+                        prior=model, work_dir=f"{work_dir}/generator", gate_power=gate_power)
+    generated = stored(run.assignments.select(
+        *K, "seq", "centre_id", "role", "d2", F.lit(2).alias("stage")), "generated")
+    after = OnlineModel(K, stored(run.model.centres, "centres"), stored(run.model.state, "state"))
     run.release()
     gated.unpersist()
-    new_model = OnlineModel(K, spark.read.parquet(f"{model_path}/centres"),
-                            spark.read.parquet(f"{model_path}/state"))
-    return first.unionByName(second), new_model
+    return TwoStageRun(classified, generated, after)
+
+
+def chunk_ends(points: DataFrame, first: int, growth: int) -> list[int]:
+    """The ``seq`` of the points at positions ``first``, ``first * growth``, ... and of the last one.
+
+    ``points`` has ``part``, the number of its range of ``seq``.  The driver sees one count per range.
+    """
+    ranges = points.groupBy("part").agg(F.count("*").alias("n"), F.max("seq").alias("last")).orderBy("part").collect()
+    if not ranges:
+        raise ValueError("no points to cluster")
+    at, before, wanted = first, 0, []
+    for r in ranges:
+        while at <= before + r["n"]:
+            wanted.append((F.col("part") == r["part"]) & (F.col("place") == at - before))
+            at *= growth
+        before += r["n"]
+    ends = {max(r["last"] for r in ranges)}
+    if wanted:
+        place = F.row_number().over(Window.partitionBy("part").orderBy("seq"))
+        found = points.select("part", "seq", place.alias("place")).filter(reduce(lambda a, b: a | b, wanted))
+        ends |= {r["seq"] for r in found.select("seq").collect()}
+    return sorted(ends)
 
 
 def two_stage_kmeans(points: DataFrame, target: int = 50, *, keys=(), k=None,
-                     seed: int = 42, gate: str = "sqrt", chunks: int = 8,
-                     work_dir: str | None = None) -> TwoStageRun:
+                     seed: int = 42, gate: str = "sqrt", first_chunk: int | None = None,
+                     growth: int = 4, work_dir: str | None = None) -> TwoStageRun:
     """Cluster ``points`` (keys..., ``seq, features``) with the two-stage scheme.
 
     ``k`` overrides the phase length (an int or a DataFrame of keys and
-    ``k_used``); by default it follows from ``target``.  Chunks split the
-    ``seq`` range into ``chunks`` equal spans, the same for every key.
+    ``k_used``); by default it follows from ``target``.  Chunks end at the points
+    at positions ``first_chunk``, ``first_chunk * growth`` and so on in ``seq`` order, the
+    same for every key.  A single model's first chunk is its seeds, unless stated.
     """
     spark = points.sparkSession
     work = work_dir or scratch_dir(spark, "two-stage")
     K = list(keys)
     k = two_stage_phase_length(target) if k is None else k
-    pts_path = f"{work}/points"
-    points.select(*K, F.col("seq").cast("bigint"), F.col("features").cast("array<double>")) \
-        .write.mode("overwrite").parquet(pts_path)
-    pts = spark.read.parquet(pts_path)
-    bounds = pts.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if bounds["lo"] is None:
-        raise ValueError("no points to cluster")
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    model = None
-    parts = []
-    for c in range(chunks):
-        start, end = lo + c * width, min(hi, lo + (c + 1) * width - 1)
-        if start > hi:
-            break
-        chunk = pts.filter((F.col("seq") >= start) & (F.col("seq") <= end))
-        labels, model = two_stage_step(chunk, K, k, model, seed=seed, gate=gate,
-                                       work_dir=f"{work}/chunk_{c}")
-        out_path = f"{work}/labels_{c}"
-        labels.write.mode("overwrite").parquet(out_path)
-        parts.append(spark.read.parquet(out_path))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return TwoStageRun(out, model)
+    first = first_chunk or (FIRST_KEYED_CHUNK if K else k + SEED_EXTRA)
+    (points.select(*K, F.col("seq").cast("bigint"), F.col("features").cast("array<double>"))
+     .repartitionByRange("seq").sortWithinPartitions("seq").withColumn("part", F.spark_partition_id())
+     .write.mode("overwrite").parquet(f"{work}/points"))
+    pts = spark.read.parquet(f"{work}/points")
+    model, steps, start = None, [], None
+    for n, end in enumerate(chunk_ends(pts, first, growth)):
+        chunk = pts.filter(F.col("seq") <= end)
+        if start is not None:
+            chunk = chunk.filter(F.col("seq") > start)
+        steps.append(two_stage_step(chunk.drop("part"), K, k, model, seed=seed, gate=gate, work_dir=f"{work}/chunk_{n}"))
+        model, start = steps[-1].model, end
+    return TwoStageRun(reduce(DataFrame.unionByName, [s.classified for s in steps]),
+                       reduce(DataFrame.unionByName, [s.generated for s in steps]), model)

@@ -294,8 +294,7 @@ def refined_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("d2").alias("cost"))
 
 
-def two_stage_cluster_feed_files(spark: SparkSession, data_dir: str, target: int | None = None,
-                                 chunks: int = 8) -> DataFrame:
+def two_stage_cluster_feed_files(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
     """Two-stage online clustering of every feed's valid lines.
 
     The phase length follows from each feed's k as the two-stage target
@@ -309,7 +308,7 @@ def two_stage_cluster_feed_files(spark: SparkSession, data_dir: str, target: int
     else:
         from centroidal.operators.online import two_stage_phase_length
         ks = feeds.select("feed_id", F.lit(two_stage_phase_length(target)).alias("k_used"))
-    run = two_stage_kmeans(valid_feed_points(lines), keys=["feed_id"], k=ks, chunks=chunks)
+    run = two_stage_kmeans(valid_feed_points(lines), keys=["feed_id"], k=ks)
     return run.assignments.select("feed_id", F.col("seq").alias("line_id"), "centre_id",
                                   "role", "d2", "stage")
 

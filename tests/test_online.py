@@ -155,14 +155,20 @@ def test_max_centres_fails_clearly(spark):
 def test_two_stage_matches_plain_rule(spark):
     from centroidal.operators.two_stage import two_stage_kmeans
     from sequential import two_stage
-    rows = _random_rows(9, 240, [2])
-    seqs = [s for s, _ in rows]
-    lo, hi = min(seqs), max(seqs)
-    chunks = 4
-    width = -(-(hi - lo + 1) // chunks)
-    bounds = [(lo + c * width, min(hi, lo + (c + 1) * width - 1)) for c in range(chunks)]
+    rows = sorted(_random_rows(9, 400, [2]))
+    ends = [rows[n - 1][0] for n in (17, 68, 272, len(rows))]
+    bounds = list(zip([rows[0][0]] + [e + 1 for e in ends], ends))
     want = two_stage(rows, two_stage_phase_length(50), bounds)
     df = spark.createDataFrame(rows, "seq long, features array<double>")
-    run = two_stage_kmeans(df, 50, chunks=chunks)
-    got = {r.seq: (r.centre_id, r.role, r.d2, r.stage) for r in run.assignments.collect()}
-    assert got == want
+    run = two_stage_kmeans(df, 50)
+    got = run.assignments.collect()
+    assert {r.seq: (r.centre_id, r.role, r.d2, r.stage) for r in got} == want and len(got) == len(rows)
+    candidates = {r.seq for r in run.classified.where("role = 'candidate'").collect()}
+    assert candidates == {s for s, label in want.items() if label[3] == 2} - {s for s, _ in rows[:17]}
+
+
+def test_chunks_end_at_positions_over_many_ranges(spark):
+    from centroidal.operators.two_stage import chunk_ends
+    rows = [(n // 7, 3 * n) for n in range(50)]
+    df = spark.createDataFrame(rows, "part int, seq long")
+    assert chunk_ends(df, 3, 2) == [3 * (n - 1) for n in (3, 6, 12, 24, 48, 50)]
