@@ -2,6 +2,7 @@
 
 Documents fall into cells of source, language and topic.  The cells' token weights are raked until every
 margin has its target share; each document is then kept with a probability that follows its cell's weight.
+Cells too scarce for their weight are kept whole, so that they do not thin the others.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from centroidal.sources.tables import table
 DIMENSIONS = ["source", "lang", "topic"]
 TEMPERATURE = 0.8
 SEED = 20
+#: The least share of all tokens that a mixture keeps.
+LEAST_KEPT = 0.6
 SWEEPS, MOST_ROUNDS, TOLERANCE = 4, 12, 1e-4
 #: A text's topic is the first whose pattern it contains.
 TOPICS = [("licensing", r"(?i)licen[sc]e|copyright|warranty"), ("contacts", r"[A-Za-z0-9]@[A-Za-z0-9]|\+[0-9]{1,3} ?\("),
@@ -74,11 +77,29 @@ def rake(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return cells.select(*DIMENSIONS, "tokens", "weight")
 
 
-def mix(docs: DataFrame, targets: DataFrame | None = None, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
+def keep_probabilities(fitted: DataFrame, least_kept: float) -> DataFrame:
+    """``fitted`` with each cell's ``probability``: a common factor times weight per token, 1 at most.
+
+    The factor is the smallest that keeps a cell whole and ``least_kept`` of the tokens of all cells with a weight.
+    """
+    ratio = F.col("weight") / F.col("tokens")
+    everything = Window.partitionBy(F.lit(0))
+    up_to = everything.orderBy("ratio", *DIMENSIONS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = fitted.where("weight > 0").withColumn("ratio", ratio)
+    # The factor if just the cells after this one were kept whole; it is largest where that is so.
+    cells = cells.withColumn("factor", (F.sum("tokens").over(up_to) - (1 - least_kept) * F.sum("tokens").over(everything))
+                             / F.sum("weight").over(up_to))
+    factor = F.greatest(F.max("factor").over(everything), 1 / F.max("ratio").over(everything))
+    return cells.select(*DIMENSIONS, "tokens", "weight", F.least(F.lit(1.0), factor * F.col("ratio")).alias("probability"))
+
+
+def mix(docs: DataFrame, targets: DataFrame | None = None, temperature: float = TEMPERATURE, seed: int = SEED,
+        least_kept: float = LEAST_KEPT) -> DataFrame:
     """The documents that are kept, with ``topic``, ``n_tokens`` and ``probability``.
 
     ``targets`` has ``(dimension, value, share)``; without it, today's shares are evened out by ``temperature``.
-    Probabilities are as large as the mixture allows: the scarcest cell is kept whole.
+    About ``least_kept`` of the tokens stay, or more where the targets allow it; cells that are too scarce for their
+    target are kept whole and the others make up for them.
     A null source or language counts as the empty string.  Whether a document
     stays is a hash of its id, text and the seed, so equal rows stay or go together.  Columns of ``docs`` named
     like the new ones are replaced.
@@ -89,11 +110,8 @@ def mix(docs: DataFrame, targets: DataFrame | None = None, temperature: float =
     marked.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).coalesce(1).write.parquet(folder)
     cells = docs.sparkSession.read.parquet(folder)
     fitted = rake(cells, tempered_targets(cells, temperature) if targets is None else targets)
-    ratio = F.col("weight") / F.col("tokens")
-    top = fitted.agg(F.max(ratio).alias("top"))
-    kept = fitted.crossJoin(F.broadcast(top)).select(
-        *[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (ratio / F.col("top")).alias("probability"))
-    kept.where("probability > 0").coalesce(1).write.parquet(f"{folder}-kept")
+    kept = keep_probabilities(fitted, least_kept).select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], "probability")
+    kept.coalesce(1).write.parquet(f"{folder}-kept")
     kept = docs.sparkSession.read.parquet(f"{folder}-kept")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     on = [F.coalesce(F.col(d), F.lit("")) == F.col(f"cell_{d}") for d in DIMENSIONS]

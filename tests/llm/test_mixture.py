@@ -39,6 +39,23 @@ def test_sample_follows_the_probabilities(spark):
     assert set(got["topic"]) <= {"prose", "records", "licensing"}
 
 
+def test_a_tiny_source_does_not_thin_the_others(spark):
+    rows = [(i, "word " * 50, "en", "big") for i in range(2000)] + [(-1, "word", "en", "tiny")]
+    got = mixture.mix(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).toPandas()
+    assert (got["source"] == "tiny").sum() == 1 and abs((got["source"] == "big").mean() * len(got) / 2000 - mixture.LEAST_KEPT) < 0.05
+
+
+def test_probabilities_keep_the_wanted_share(spark):
+    cells = [("a", "", "", 1000, .4), ("b", "", "", 500, .3), ("c", "", "", 10, .2), ("d", "", "", 1, .1), ("e", "", "", 70, .0)]
+    fitted = spark.createDataFrame(cells, "source string, lang string, topic string, tokens bigint, weight double")
+    for least in (0.001, 0.3, 0.6, 0.95, 1.0):
+        got = {r.source: r for r in mixture.keep_probabilities(fitted, least).collect()}
+        kept = sum(r.probability * r.tokens for r in got.values()) / 1511
+        assert set(got) == set("abcd") and got["d"].probability == 1 and abs(kept - max(least, 10 / 1511)) < 1e-9
+        free = [r.probability * r.tokens / r.weight for r in got.values() if r.probability < 1]
+        assert not free or max(free) - min(free) < 1e-6
+
+
 def test_null_texts_repeated_rows_and_no_rows(spark, make_docs):
     docs = make_docs([(None, None), (1, "a"), (1, "a"), (2, "")])
     assert {r.doc_id for r in mixture.mix(docs).collect()} <= {None, 1, 2}
