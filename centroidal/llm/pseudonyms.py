@@ -25,10 +25,15 @@ SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 PHONE = (r"\+[0-9]{1,3}[ .\-]?\(?[0-9]{1,4}\)?(?:[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}|(?:[ .\-][0-9]{2}){4})"
          r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}")
 CARD = r"[0-9]{13,19}|[0-9]{4}([ \-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{5}"
-AFTER_NAME = r"(?<=(?:password|secret|token|api_key) {0,2}[=:] {0,2}[\x22\x27]?)[A-Za-z0-9_\-]{12,128}"
+NAMES = r"(?i:password|secret|token|api_key)"
+AFTER_NAME = rf"(?<={NAMES} {{0,2}}[=:] {{0,2}}[\x22\x27]?)[A-Za-z0-9_\-]{{12,}}"
 KINDS = [EMAIL, IBAN, ADDRESS, DATE, SOCIAL, PHONE, CARD.replace(r"([ \-])", r"[ \-]").replace(r"\1", r"[ \-]"),
-         r"AKIA[A-Z0-9]{16}", AFTER_NAME]
-VALUES = r"(?<![A-Za-z0-9._%+\-]|[0-9]/)(?:" + "|".join(KINDS[:-1]) + r")(?![A-Za-z0-9]|[.\-/][0-9])|" + AFTER_NAME
+         r"AKIA[A-Z0-9]{16}"]
+BEFORE, BEHIND = r"(?<![A-Za-z0-9._%+\-]|[0-9]/)", r"(?![A-Za-z0-9]|[.\-/][0-9])"
+#: The only group holds a credential after its name; other kinds would take just a part of some.
+VALUES = f"{BEFORE}{EMAIL}{BEHIND}|({AFTER_NAME})|{BEFORE}(?:{'|'.join(KINDS[1:])}){BEHIND}"
+#: Every text with a value has one of these.
+SIGNS = f"[0-9@]|AKIA|{NAMES}"
 
 
 def _pad(key: str, step: Column, text: Column) -> Column:
@@ -141,13 +146,19 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``column`` replaced, and ``n_replaced`` values counted.
 
     Covered are mail and IPv4 addresses, phone, card, account and social security numbers, dates, and
-    credentials.  Values that fail validation stay as they are and count as found only when they changed.  Null texts stay
+    credentials, whose names may be in any case.  Values that fail validation stay as they are, except after a credential's
+    name, and count as found only when they changed.  Null texts stay
     null with a count of 0; all other columns, repeated rows and the text around the values stay.
     """
     text = F.col(column)
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(VALUES), F.lit(0)))
+    matches = lambda group: F.regexp_extract_all(text, F.lit(VALUES), F.lit(group))
+    found = F.when(text.rlike(SIGNS), F.arrays_zip(matches(0).alias("old"), matches(1).alias("credential")))
     made = docs.withColumn("_found", found)
-    pairs = F.transform("_found", lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    pairs = F.transform("_found", lambda v: F.struct(v["old"].alias("old"), v["credential"].alias("credential"),
+                                                     pseudonym(v["old"], key).alias("new")))
+    # A credential may look like a number that fails validation.
+    pairs = F.transform(pairs, lambda v: F.struct(v["old"].alias("old"), F.when(
+        (v["credential"] != "") & (v["new"] == v["old"]), permute_characters(v["old"], key)).otherwise(v["new"]).alias("new")))
     made = made.withColumn("_found", F.when(F.size("_found") > 0, pairs))
     # The texts between the values, each followed by its value's pseudonym.
     joined = F.array_join(F.zip_with(F.split(text, VALUES), "_found", lambda gap, v: F.concat(
