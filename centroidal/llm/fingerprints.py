@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from centroidal.operators.partitioning import spread
 from centroidal.sources.tables import table
 
-SAMPLES = 16
+#: The likeness of two texts has a standard error of at most 0.5 / sqrt(SAMPLES).
+SAMPLES = 32
 ROWS_PER_BUCKET = 1000
 MOST_BUCKETS = 4096
 UNIT = 1 << 21

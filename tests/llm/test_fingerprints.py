@@ -30,7 +30,7 @@ def test_edited_texts_and_order(spark, make_docs, tables, monkeypatch):
         text, following = text or "", following or ""
         assert got[i].n_chars == len(text)
         assert got[i].edited_sha256 == hashlib.sha256(edited(text, following).encode()).hexdigest(), i
-        same = sum(got[i].fingerprint[k:k + 8] == got[j].fingerprint[k:k + 8] for k in range(0, 128, 8)) / 16
+        same = sum(got[i].fingerprint[k:k + 8] == got[j].fingerprint[k:k + 8] for k in range(0, 8 * fingerprints.SAMPLES, 8)) / fingerprints.SAMPLES
         assert got[i].near_next == same
 
 
@@ -45,6 +45,16 @@ def test_likeness_estimates_weighted_similarity(spark):
     assert abs(got - want) < 0.04
 
 
+def test_error_of_a_fingerprint_of_the_usual_size(spark):
+    # Pairs of 20 and 20 words that share 13 or 14, so about one half of all.
+    words = [(g, f"{g} {w}", int(w < 20), int(w >= 20 - 13 - g % 2)) for g in range(400) for w in range(40 - 13 - g % 2)]
+    frame = spark.createDataFrame(words, "g int, w string, mine long, edits long").withColumn("h", F.xxhash64("w"))
+    got = fingerprints.sampled(frame, ["g"], ["mine", "edits"], fingerprints.SAMPLES).select(
+        "g", fingerprints.likeness("mine", "edits").alias("near")).collect()
+    error = sum((r.near - (13 + r.g % 2) / (27 - r.g % 2)) ** 2 for r in got) / len(got)
+    assert len(got) == 400 and error ** 0.5 < 0.1
+
+
 def test_equal_null_and_repeated_rows(spark, make_docs):
     docs = make_docs([(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, None), (None, None)])
     got = fingerprints.edited_fingerprints(docs).collect()
