@@ -23,6 +23,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER = set("head title script style noscript template svg math iframe object canvas select textarea button option audio video".split())
+#: Any other start tag ends an open head.
+IN_HEAD = set("html head title base basefont bgsound link meta style script noscript template".split())
 AROUND = set("nav footer aside form menu dialog".split())
 #: Start tags that end an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -33,6 +35,10 @@ NOTICES = set("ad ads adv advert advertisement advertisements sponsor sponsored
               "commentlist disqus reply replies form login signup subscribe subscription newsletter share sharing social related "
               "recommended popup modal overlay widget toolbar pagination pager skip hidden".split())
 ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
+#: Class names such as has-sidebar tell how a page is laid out, not what the element is.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S+", re.IGNORECASE)
+#: Marked by its class or id, or by a role or style that holds for all it contains.
+NAMED, VETOED = 1, 2
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 WHOLE_PAGE = {"html", "body"}
 
@@ -42,7 +48,7 @@ class Block:
 
     __slots__ = ("text", "linked", "path", "parent", "tag")
 
-    def __init__(self, text: str, linked: int, path: list[tuple[str, int, bool]]):
+    def __init__(self, text: str, linked: int, path: list[tuple[str, int, int]]):
         self.text, self.linked, self.path = text, linked, path
         self.tag = next((t for t, _, _ in reversed(path) if t not in INLINE), "")
         blocks = [n for t, n, _ in path if t not in INLINE]
@@ -54,7 +60,7 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is marked as boilerplate
+        self.open: list[tuple[str, int, int]] = []  # tag, number, and how it is marked as boilerplate (0 if not)
         self.found: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.count = 0
@@ -65,7 +71,12 @@ class Blocks(HTMLParser):
             self.found.append(Block(text, self.linked, self.open.copy()))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        self.open = self.open[:next((i for i, e in enumerate(self.open) if e[0] == "head"), len(self.open))]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end_head()
         if tag in EMPTY:
             self.parts.append(" ")
             return
@@ -80,12 +91,12 @@ class Blocks(HTMLParser):
                     break
         self.count += 1
         named = dict(attrs)
-        names = " ".join(named.get(k) or "" for k in ("class", "id"))
+        names = LAYOUT_NAME.sub("", " ".join(named.get(k) or "" for k in ("class", "id")))
         words = {w.lower() for w in NAME_PARTS.findall(names)} | set(re.split(r"[\W_]+", names.lower()))
-        marked = tag not in WHOLE_PAGE and bool(
-            words & NOTICES or (named.get("role") or "").lower() in ROLES or "hidden" in named
-            or named.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", named.get("style") or ""))
-        self.open.append((tag, self.count, marked))
+        vetoed = ((named.get("role") or "").lower() in ROLES or "hidden" in named
+                  or named.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", named.get("style") or ""))
+        mark = 0 if tag in WHOLE_PAGE else VETOED if vetoed else NAMED if words & NOTICES else 0
+        self.open.append((tag, self.count, mark))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in EMPTY:
@@ -98,18 +109,24 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         tags = [t for t, _, _ in self.open]
         if NEVER.isdisjoint(tags):
             self.parts.append(data)
             self.linked += len(data) if "a" in tags else 0
 
 
-def content_cost(block: Block, has_main: bool) -> float:
-    """Positive for likely content, negative for likely boilerplate."""
+def content_cost(block: Block, has_main: bool, wrapped: bool = False) -> float:
+    """Positive for likely content, negative for likely boilerplate.
+
+    On a ``wrapped`` page, class names count only from the outermost article or main element inwards.
+    """
     tags = [t for t, _, _ in block.path]
     inside = "article" in tags or "main" in tags
+    first = next((i for i, t in enumerate(tags) if t in ("article", "main")), 0) if wrapped else 0
     score = 4.0 if inside else -4.0 if has_main else 0.0
-    if any(marked for _, _, marked in block.path) or not AROUND.isdisjoint(tags):
+    if any(mark == VETOED or mark and i >= first for i, (_, _, mark) in enumerate(block.path)) or not AROUND.isdisjoint(tags):
         score -= 20.0
     if "header" in tags:
         score -= 2.0 if inside and block.tag == "h1" else 20.0
@@ -170,6 +187,14 @@ def content_side(costs: list[float], ties: list[tuple[int, int, float]]) -> list
                 break
 
 
+def content_costs(blocks: list[Block]) -> list[float]:
+    """Each block's cost.  A class name that would cost a page nearly all of its text belongs to a wrapper."""
+    has_main = any(t in ("article", "main") for b in blocks for t, _, _ in b.path)
+    plain, wrapped = ([content_cost(b, has_main, w) for b in blocks] for w in (False, True))
+    size = lambda costs: sum(len(b.text) for b, c in zip(blocks, costs, strict=True) if c > 0)
+    return wrapped if 10 * size(plain) < size(wrapped) else plain
+
+
 def main_text(html: str | None) -> str:
     """The page's content blocks in order, joined by line feeds; empty for a null or empty page."""
     parser = Blocks()
@@ -177,7 +202,6 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.found
-    has_main = any(t in ("article", "main") for b in blocks for t, _, _ in b.path)
     ties, last = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -185,7 +209,7 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             ties.append((last[block.parent], i, 1.0))
         last[block.parent] = i
-    kept = content_side([content_cost(b, has_main) for b in blocks], ties)
+    kept = content_side(content_costs(blocks), ties)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -18,7 +18,14 @@ LONG = "Long sentences, with commas and more words than any menu entry would eve
     (f"<body><div id=sideBar><p>{LONG}</p></div><div><p>{LONG}</p><p>Yes.</p></div><div class='user-comments'><p>{LONG}</p></div>"
      f"<form><p>{LONG}</p></form><div class='cookie-notice'>{LONG}</div></body>", f"{LONG}\nYes."),
     (f"<main><header><a href=x>Menu</a></header><section><h2>A</h2><p>{LONG} <a href=x>link</a></p></section>"
-     f"<aside>{LONG}</aside></main>", f"A\n{LONG} link")])
+     f"<aside>{LONG}</aside></main>", f"A\n{LONG} link"),
+    (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</p></article></body>", LONG),
+    (f"<head><title>T</title><noscript><img src=x></noscript><link href=y><p>{LONG}</p>", LONG),
+    (f"<head><title>T</title>\n{LONG * 2}", LONG * 2),
+    (f"<div class='page has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    (f"<h1>Site</h1><div class='page sidebar-right'><article><p>{LONG}</p><div class=share>{LONG}</div></article>"
+     f"<div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    (f"<article><p>{LONG}</p></article><div class=related><article><p>{LONG}</p></article></div>", LONG)])
 def test_main_text(html, want):
     assert main_text.main_text(html) == want
 
