@@ -59,8 +59,7 @@ def template_index(docs: DataFrame, templates: list[tuple[str, str, str]]) -> Da
     lowered = F.translate("text", UPPER, LOWER)
     found = F.array_distinct(F.regexp_extract_all(lowered, F.lit(
         r"(?<![a-z0-9\x80-\x{10FFFF}])(" + "|".join(words) + r")(?![a-z0-9\x80-\x{10FFFF}])"), F.lit(1)))
-    counts = docs.where(mentions_any([w for w in words if len(w) > 6])).select(
-        F.explode(found).alias("word")).groupBy("word").count()
+    counts = docs.select(F.explode(found).alias("word")).groupBy("word").count()
     rows = [(n, label, text.split(), key.split(), text.split().index(key.split()[0]) if f" {key} " not in f" {text} "
              else len(text[:f" {text} ".index(f" {key} ")].split())) for n, (label, text, key) in enumerate(templates)]
     frame = spark.createDataFrame(rows, "template int, label string, words array<string>, key array<string>, key_at int")
