@@ -128,3 +128,12 @@ def batches(texts: list[str | None]) -> Iterator[slice]:
             start, size = i + 1, 0
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+_SPACED = bytes(0x20 if inside else c for c, inside in enumerate(NOT_ALPHANUMERIC.tolist()))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8, with A-Z lower-cased: runs of ASCII letters and digits and of all
+    characters beyond ASCII.  A null text has none."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SPACED).split()
