@@ -6,7 +6,7 @@ import os
 import duckdb
 
 TABLES = ["point_lines", "feeds", "start_centres", "text_lines", "documents", "snapshot_log",
-          "embeddings", "events"]
+          "embeddings", "events", "benchmark"]
 
 
 def _norm(v):
