@@ -80,7 +80,8 @@ def in_order(docs: DataFrame) -> DataFrame:
         F.array_compact(F.array(
             place(own, 0, False), F.when(F.array_contains(bounds, F.col("doc_id")), place(own - 1, 0, True)),
             F.when(F.col("doc_id") == F.lit(size["low"]), place(len(cuts), 1, True)))))
-    return docs.select("*", F.explode(places).alias("place")).select("*", "place.*").drop("place")
+    placed = docs.select("*", F.explode(places).alias("place")).select("*", "place.*").drop("place")
+    return placed.where("bucket is not null")  # always so; said here, it lets joins on the bucket share one shuffle
 
 
 def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm.byte_network import WINDOW, ByteNetwork, cut, train
@@ -18,8 +18,8 @@ from centroidal.llm.words import batches
 from centroidal.operators.partitioning import spread
 from centroidal.sources.tables import table
 
-#: Labelled texts that a network learns from, at most, of one language and of all; those with the smallest hashes.
-MOST_OF_LANGUAGE, MOST_LABELLED = 600, 12_000
+#: A network learns from about so many labelled texts of each language, and knows the most frequent languages only.
+MOST_OF_LANGUAGE, MOST_LANGUAGES = 600, 100
 #: Windows that it sees of one text, at most, evenly spaced.
 MOST_WINDOWS = 6
 PASSES, SEED = 4, 11
@@ -29,17 +29,18 @@ UNDETERMINED = "und"
 def learn_languages(docs: DataFrame) -> ByteNetwork | None:
     """A network for the values of ``lang``, from labelled rows of ``docs``; none without labels.
 
-    Rows without a label or a letter are left out.  The sample that reaches Spark's driver is bounded by
-    ``MOST_LABELLED`` texts of ``MOST_WINDOWS`` windows; repeated rows count once.
+    Rows without a label or a letter are left out.  Spark's driver gets about ``MOST_OF_LANGUAGE`` texts of
+    ``MOST_WINDOWS`` windows for each of ``MOST_LANGUAGES`` languages; repeated rows count once.
     """
     labelled = docs.where("lang is not null").where(has_letter()).select(
         "lang", "text", F.xxhash64("doc_id", "text", "lang").alias("key"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = labelled.select("lang", "key").withColumn("place", place).where(F.col("place") <= MOST_OF_LANGUAGE).orderBy(
-        "place", "lang").limit(MOST_LABELLED)
+    shares = labelled.groupBy("lang").agg((MOST_OF_LANGUAGE / F.count("*")).alias("share")).orderBy("share", "lang").limit(
+        MOST_LANGUAGES)
+    # Hashes are spread evenly, so the lowest ones are about as many as wanted, without sorting a language's rows.
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod("key", F.lit(1 << 20)) < F.col("share") * (1 << 20))
     step = F.greatest(F.lit(WINDOW), F.ceil(F.length("text") / MOST_WINDOWS)).cast("int")
     starts = F.sequence(F.lit(1), F.length("text"), step)
-    rows = labelled.join(F.broadcast(chosen.select("key").distinct()), "key").select(
+    rows = chosen.select(
         "key", "lang", F.transform(starts, lambda at: F.substring("text", at, F.lit(WINDOW))).alias("parts")).dropDuplicates(
         ["key"]).orderBy("key").collect()
     if not rows:

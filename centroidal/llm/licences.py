@@ -44,8 +44,7 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def text_words(text: str) -> F.Column:
     """Runs of ASCII letters, digits and other characters beyond ASCII; an empty array for none."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{BETWEEN}|{BETWEEN}$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BETWEEN))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
 
 
 def mentions_any(words: list[str]) -> F.Column:

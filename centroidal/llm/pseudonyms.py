@@ -8,6 +8,8 @@ linked across documents and different values stay different.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ ROUNDS = 8
 #: From 1900-01-01 to 2105-12-31 there are 285 * 264 days.
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1900-01-01", 285, 264
 
-EMAIL = r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+EMAIL = r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]+\.[A-Za-z0-9.\-]*[A-Za-z0-9\-]"
 IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"
 ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
@@ -26,7 +28,9 @@ PHONE = (r"\+[0-9]{1,3}[ .\-]?\(?[0-9]{1,4}\)?(?:[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3
          r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}")
 CARD = r"[0-9]{13,19}|[0-9]{4}([ \-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{5}"
 NAMES = r"(?i:password|secret|token|api_key)"
-AFTER_NAME = rf"(?<={NAMES} {{0,2}}[=:] {{0,2}}[\x22\x27]?)[A-Za-z0-9_\-]{{12,}}"
+#: What follows a credential's name: 12 characters or more, or 6 and more with a digit.
+AFTER_NAME = (rf"(?<={NAMES}[\x22\x27]? {{0,2}}[=:] {{0,2}}[\x22\x27]?)"
+              r"(?:[A-Za-z0-9_\-]{12,}|(?=[A-Za-z_\-]{0,11}[0-9])[A-Za-z0-9_\-]{6,11})")
 KINDS = [EMAIL, IBAN, ADDRESS, DATE, SOCIAL, PHONE, CARD.replace(r"([ \-])", r"[ \-]").replace(r"\1", r"[ \-]"),
          r"AKIA[A-Z0-9]{16}"]
 BEFORE, BEHIND = r"(?<![A-Za-z0-9._%+\-]|[0-9]/)", r"(?![A-Za-z0-9]|[.\-/][0-9])"
@@ -175,5 +179,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's ``spark.centroidal.pseudonymKey``; without one, a fixed key that hides nothing from its readers."""
-    return spark.conf.get("spark.centroidal.pseudonymKey", "set-a-secret-key")
+    """The session's secret ``spark.centroidal.pseudonymKey``.
+
+    Without one, a random key is drawn for this run alone: values stay linked within its result, and nobody can
+    undo them or link them to another run's.
+    """
+    return spark.conf.get("spark.centroidal.pseudonymKey", None) or secrets.token_hex(32)

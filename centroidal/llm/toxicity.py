@@ -119,7 +119,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
         (F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(5)) == 0).alias("calibrates")).coalesce(2).write.parquet(f"{folder}/features")
     rows = docs.sparkSession.read.parquet(f"{folder}/features")
     names = {"featuresCol": "_features", "labelCol": "toxic", "predictionCol": "_prediction"}
-    model.trees = GBTClassifier(**names, maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=SEED).fit(rows.where("not calibrates"))
+    learning = rows.where("not calibrates")
+    if learning.select("toxic").distinct().count() < 2:  # few labels: the trees need both kinds
+        learning = rows
+    model.trees = GBTClassifier(**names, maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=SEED).fit(learning)
     model.trees.setRawPredictionCol("_raw").setProbabilityCol("_probability")
     held = model.trees.transform(rows.where("calibrates")).withColumn("_p", vector_to_array("_probability")[1])
     if held.isEmpty():
