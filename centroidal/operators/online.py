@@ -15,21 +15,22 @@ The rule (per key, in ``seq`` order):
 Centres never move, so the rule is sequential only through the decisions to
 open.  Those are rare and monotone: centres are only added and ``f`` only
 grows, so a point that fails the test against an older model fails it
-against every newer one.  The job therefore runs in rounds:
+against every newer one.  Keys of every size therefore go through the same
+rounds:
 
-* every key takes its next block of ``seq`` (blocks grow geometrically,
-  bounded by per-key approximate quantiles of ``seq``);
-* the executors test the block against the key's current model (a small
-  table joined to the points) and keep only the survivors;
+* every key takes its next stretch of ``seq``: some thousand points first,
+  then stretches that grow geometrically (bounded by approximate quantiles);
+* the stretch is cut into blocks of bounded size, and the executors keep only
+  the survivors, the points that pass the test against the key's model so far;
 * each key's survivors, capped per round, are replayed in ``seq`` order
-  against the model by one small grouped task, which opens the real centres;
-* after the last round one distributed pass labels every point with the
-  nearest centre opened before it.
+  by one small grouped task, which opens the real centres;
+* after the last round the blocks of all points are labelled in parallel with
+  the nearest centre opened before each point.
 
 The result equals the plain sequential loop, but no task ever sees more
-than one key's survivors of one round, and the driver sees only per-round
-counts.  Between rounds the model is written to the checkpoint folder, which
-keeps lineage flat and lets a lost executor recompute only one round.
+than one block, or one key's survivors of one round, and the driver sees only
+per-round counts.  Each round's new centres are written to the checkpoint
+folder, so a lost executor costs a part of one round.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centroidal.functions.draws import uniform_draw
-from centroidal.functions.vectors import nearest, squared_distance
+from centroidal.functions.vectors import squared_distance
 from centroidal.operators.joins import join_small
+from centroidal.operators.point_block import PointBlock
 from centroidal.session import scratch_dir
 
 SEED = "seed"
@@ -54,7 +56,9 @@ ASSIGNED = "assigned"
 GLOBAL_KEY = "model_key"
 SEED_EXTRA = 10
 CLOSEST_PAIRS = 10
-QUANTILE_STEPS = 15
+#: Points of a key in its first stretch, how much further each stretch reaches, and points in a block.
+HEAD_ROWS, GROWTH, BLOCK_ROWS = 4096, 8, 25_000
+STRETCHES = 12
 
 
 def direct_phase_length(k: int | None) -> int:
@@ -106,14 +110,15 @@ class OnlineRun:
         self.cached.clear()
 
 
-def _centre_schema(key_fields) -> T.StructType:
-    return T.StructType(list(key_fields) + [
+def _no_centres(spark, key_fields) -> DataFrame:
+    """An empty table of centres; the limit lets the optimiser leave it out of unions."""
+    return spark.createDataFrame([], T.StructType(list(key_fields) + [
         T.StructField("centre_id", T.LongType()),
         T.StructField("opened_seq", T.LongType()),
         T.StructField("is_seed", T.BooleanType()),
         T.StructField("centre", T.ArrayType(T.DoubleType())),
         T.StructField("weight", T.LongType()),
-    ])
+    ])).limit(0)
 
 
 def _replay_schema(key_fields) -> T.StructType:
@@ -121,6 +126,7 @@ def _replay_schema(key_fields) -> T.StructType:
         T.StructField("kind", T.StringType()),
         T.StructField("centre_id", T.LongType()),
         T.StructField("opened_seq", T.LongType()),
+        T.StructField("is_seed", T.BooleanType()),
         T.StructField("centre", T.ArrayType(T.DoubleType())),
         T.StructField("f", T.DoubleType()),
         T.StructField("q", T.LongType()),
@@ -129,106 +135,6 @@ def _replay_schema(key_fields) -> T.StructType:
     ])
 
 
-def squared_distances_np(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """Squared distances from ``point`` to each row, summed left to right.
-
-    ``cumsum`` adds sequentially, so each value is the same double as the
-    Spark expression ``aggregate(zip_with(...), 0, (acc, z) -> acc + z * z)``.
-    Zero padding adds exact zeros and changes nothing.
-    """
-    z = matrix - point
-    return np.cumsum(z * z, axis=1)[:, -1]
-
-
-class CentreMatrix:
-    """Growing centres with distances computed on each point's own width.
-
-    A few very long vectors must not make every distance pay for their
-    width.  Columns up to the point's length are compared for all centres at
-    once; a centre longer than the point then adds its remaining squared
-    coordinates one by one, in coordinate order, exactly as the column
-    expression does.
-    """
-
-    def __init__(self, vectors, capacity: int):
-        self.width = max([len(v) for v in vectors] + [1])
-        self.data = np.zeros((max(capacity, 1), self.width))
-        self.lengths = np.zeros(max(capacity, 1), dtype=np.int64)
-        self.used = 0
-        for v in vectors:
-            self.add(v)
-
-    def add(self, v: np.ndarray):
-        if len(v) > self.width:
-            grown = np.zeros((self.data.shape[0], len(v)))
-            grown[:, :self.width] = self.data
-            self.data, self.width = grown, len(v)
-        if self.used == self.data.shape[0]:
-            self.data = np.vstack([self.data, np.zeros_like(self.data)])
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-        self.data[self.used, :len(v)] = v
-        self.lengths[self.used] = len(v)
-        self.used += 1
-
-    def distances(self, x: np.ndarray) -> np.ndarray:
-        m = len(x)
-        rows = self.data[:self.used]
-        if m <= self.width:
-            z = rows[:, :m] - x
-        else:
-            z = np.zeros((self.used, m))
-            z[:, :self.width] = rows
-            z -= x
-        d2 = np.cumsum(z * z, axis=1)[:, -1]
-        for i in np.nonzero(self.lengths[:self.used] > m)[0]:
-            tail = rows[i, m:self.lengths[i]]
-            d2[i] = np.cumsum(np.concatenate(([d2[i]], tail * tail)))[-1]
-        return d2
-
-
-def _make_replay(keys: list[str], cap: int, schema: T.StructType,
-                 max_centres: int | None = None):
-    names = [f.name for f in schema.fields]
-
-    def replay(key, survivors: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
-        if survivors.empty:
-            return pd.DataFrame(columns=names)
-        survivors = survivors.sort_values("seq", kind="stable")
-        centres = centres.sort_values("centre_id", kind="stable")
-        k_used = int(survivors["k_used"].iloc[0])
-        n = int(survivors["n_centres"].iloc[0])
-        f = float(survivors["f"].iloc[0])
-        q = int(survivors["q"].iloc[0])
-        vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
-        points = [np.asarray(v, dtype=np.float64) for v in survivors["features"]]
-        matrix = CentreMatrix(vectors, len(vectors) + len(points))
-        rows = []
-        blank = dict.fromkeys(names)
-        seqs = survivors["seq"].tolist()
-        draws = survivors["u"].tolist()
-        for seq, x, u in zip(seqs, points, draws):
-            d2s = matrix.distances(x)
-            d2 = float(d2s[int(np.argmin(d2s))])
-            if d2 > 0 and (f == 0 or u * f <= d2):
-                n += 1
-                _check_size(n, max_centres, key)
-                matrix.add(x)
-                rows.append(dict(blank, **dict(zip(keys, key)), kind="centre",
-                                 centre_id=n, opened_seq=int(seq), centre=x.tolist()))
-                if f == 0:
-                    f = d2
-                q += 1
-                if q >= k_used:
-                    q = 0
-                    f = f * 10
-        frontier = int(seqs[-1]) if len(seqs) >= cap else None
-        rows.append(dict(blank, **dict(zip(keys, key)), kind="state", f=f, q=q,
-                         n_centres=n, frontier=frontier))
-        return pd.DataFrame(rows, columns=names)
-
-    return replay
-
-
 class ModelTooLarge(RuntimeError):
     """A key's model grew past the configured number of centres."""
 
@@ -238,157 +144,133 @@ def _check_size(n: int, max_centres: int | None, key) -> None:
         raise ModelTooLarge(f"model for key {key} exceeds {max_centres} centres")
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def _gate_draw(u, gate_power: int):
     """The factor multiplying ``f`` in the opening test: ``u`` or ``u * u``."""
     return u if gate_power == 1 else u * u
 
 
-def _sequential_schema(key_fields) -> T.StructType:
-    return T.StructType(list(key_fields) + [
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("centre_id", T.LongType()),
-        T.StructField("role", T.StringType()),
-        T.StructField("d2", T.DoubleType()),
-        T.StructField("is_seed", T.BooleanType()),
-        T.StructField("centre", T.ArrayType(T.DoubleType())),
-        T.StructField("f", T.DoubleType()),
-        T.StructField("q", T.LongType()),
-        T.StructField("n_centres", T.LongType()),
-    ])
-
-
-def initial_cost_np(seeds) -> float:
+def seeds_cost(seeds: list) -> float:
     """Half the sum of the ten smallest pair ``d2`` among the vectors, ascending."""
-    matrix = CentreMatrix(list(seeds), len(seeds))
-    values = []
+    pairs = []
     for i in range(len(seeds) - 1):
-        values.append(matrix.distances(np.asarray(seeds[i]))[i + 1:])
-    pairs = np.sort(np.concatenate(values))[:CLOSEST_PAIRS]
-    return float(np.cumsum(pairs)[-1]) / 2.0
+        # One block of one point each way: the distances of seed i to all later seeds.
+        later = PointBlock(seeds[i + 1:])
+        later.offer(0, seeds[i])
+        pairs.append(later.best)
+    smallest = np.sort(np.concatenate(pairs))[:CLOSEST_PAIRS]
+    return float(np.cumsum(smallest)[-1]) / 2.0
 
 
-BLOCK_CELLS = 2_000_000
+def _make_replay(keys: list[str], cap: int, schema: T.StructType, max_centres: int | None = None):
+    """The rule over one key's survivors: what they open, and the state after them.
 
-
-def _make_sequential(keys: list[str], schema: T.StructType, max_centres: int | None = None):
-    """The whole rule for one key whose batch is small enough for one task.
-
-    The model only changes when a point opens a centre, so points are taken
-    in blocks: the block is compared with the current centres in one
-    vectorised step, every point before the first opener is assigned, the
-    opener joins the model, and the next block starts after it.  Sums run
-    in coordinate order, as in the column expressions.
+    Each point knows its nearest centre.  The first one that passes the test opens a centre, which is then
+    offered to the later ones.
     """
     names = [f.name for f in schema.fields]
 
-    def run(key, points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    def replay(key, points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
         if points.empty:
             return pd.DataFrame(columns=names)
         points = points.sort_values("seq", kind="stable")
         centres = centres.sort_values("centre_id", kind="stable")
-        k_used = int(points["k_used"].iloc[0])
-        n = int(points["n_centres"].iloc[0])
-        f0 = points["f"].iloc[0]
-        f = None if f0 is None or pd.isna(f0) else float(f0)
-        q = int(points["q"].iloc[0])
+        k_used, n, q = (int(points[c].iloc[0]) for c in ("k_used", "n_centres", "q"))
+        f = points["f"].iloc[0]
+        f = None if f is None or pd.isna(f) else float(f)
         n_seeds = k_used + SEED_EXTRA
-        vectors = [np.asarray(v, dtype=np.float64) for v in centres["centre"]]
-        raw = points["features"].tolist()
-        lens = np.array([len(v) for v in raw])
-        seqs = points["seq"].to_numpy()
-        draws = points["u"].to_numpy(dtype=np.float64)
-        matrix = CentreMatrix(vectors, len(vectors) + min(len(raw), 4 * n_seeds))
-        total = len(raw)
-        label_id = np.zeros(total, dtype=np.int64)
-        label_role = np.empty(total, dtype=object)
-        label_d2 = np.zeros(total)
+        seqs, draws = points["seq"].to_numpy(), points["u"].to_numpy(np.float64)
+        block, known = PointBlock(points["features"].tolist()), centres["centre"].tolist()
+        for centre_id, centre in zip(centres["centre_id"].tolist(), known, strict=True):
+            block.offer(centre_id, centre)
         opened = []
+
+        def open_centre(at: int, is_seed: bool) -> None:
+            opened.append((at, n, is_seed))
+            block.offer(n, block.features[at], at + 1)
+
         i = 0
-        span = 16
-        while i < total:
+        while i < len(seqs):
             if n < n_seeds:
-                x = np.asarray(raw[i], dtype=np.float64)
                 n += 1
-                matrix.add(x)
-                label_id[i], label_role[i] = n, SEED
-                opened.append((i, n, True))
-                if n == n_seeds:
-                    f = initial_cost_np([matrix.data[r, :matrix.lengths[r]]
-                                         for r in range(n_seeds)])
+                open_centre(i, True)
                 i += 1
+                if n == n_seeds:
+                    f = seeds_cost([*known, *(block.features[at] for at, _, _ in opened)][:n_seeds])
                 continue
-            m = lens[i]
-            used = matrix.used
-            block = max(1, min(span, BLOCK_CELLS // max(1, used * m)))
-            end = min(total, i + block)
-            same = np.nonzero(lens[i:end] != m)[0]
-            if len(same):
-                end = i + int(same[0])
-            if matrix.lengths[:used].max() > m or m > matrix.width or end - i == 1:
-                xs = [np.asarray(raw[i], dtype=np.float64)]
-                d2s = matrix.distances(xs[0])[None, :]
-            else:
-                xs = np.asarray(raw[i:end], dtype=np.float64)
-                z = xs[:, None, :] - matrix.data[None, :used, :m]
-                d2s = np.cumsum(z * z, axis=2)[:, :, -1]
-            nearest_ids = np.argmin(d2s, axis=1)
-            best = d2s[np.arange(len(d2s)), nearest_ids]
-            opens = (best > 0) & ((f == 0) | (draws[i:i + len(best)] * f <= best))
-            hits = np.nonzero(opens)[0]
-            stop = int(hits[0]) if len(hits) else len(best)
-            label_id[i:i + stop] = nearest_ids[:stop] + 1
-            label_role[i:i + stop] = ASSIGNED
-            label_d2[i:i + stop] = best[:stop]
-            # Grow the block while no point opens; shrink it near openers.
-            span = max(16, 2 * stop) if len(hits) else min(4 * span, 4096)
-            if len(hits):
-                at = i + stop
-                d2 = float(best[stop])
-                n += 1
-                _check_size(n, max_centres, key)
-                matrix.add(np.asarray(raw[at], dtype=np.float64))
-                label_id[at], label_role[at], label_d2[at] = n, OPENED, d2
-                opened.append((at, n, False))
-                if f == 0:
-                    f = d2
-                q += 1
-                if q >= k_used:
-                    q = 0
-                    f = f * 10
-                i = at + 1
-            else:
-                i += len(best)
-        key_cols = {k: [v] * (total + len(opened) + 1) for k, v in zip(keys, key)}
-        out = pd.DataFrame({
-            **key_cols,
-            "kind": ["label"] * total + ["centre"] * len(opened) + ["state"],
-            "seq": list(seqs) + [int(seqs[a]) for a, _, _ in opened] + [None],
-            "centre_id": list(label_id) + [c for _, c, _ in opened] + [None],
-            "role": list(label_role) + [None] * (len(opened) + 1),
-            "d2": list(label_d2) + [None] * (len(opened) + 1),
-            "is_seed": [None] * total + [s for _, _, s in opened] + [None],
-            "centre": [None] * total + [list(raw[a]) for a, _, _ in opened] + [None],
-            "f": [None] * (total + len(opened)) + [f],
-            "q": [None] * (total + len(opened)) + [q],
-            "n_centres": [None] * (total + len(opened)) + [n],
-        })
-        return out[names]
-
-    return run
+            best = block.best[i:]
+            opens = (best > 0) & ((f == 0) | (draws[i:] * f <= best))
+            at = int(np.argmax(opens))
+            if not opens[at]:
+                break
+            n += 1
+            _check_size(n, max_centres, key)
+            f = f or float(best[at])
+            open_centre(i + at, False)
+            q += 1
+            if q >= k_used:
+                q, f = 0, f * 10
+            i += at + 1
+        rows = len(opened) + 1
+        capped = int(seqs[-1]) if len(seqs) >= cap else None
+        return pd.DataFrame({
+            **{name: [value] * rows for name, value in zip(keys, key, strict=True)},
+            "kind": ["centre"] * len(opened) + ["state"],
+            "centre_id": pd.array([c for _, c, _ in opened] + [None], "Int64"),
+            "opened_seq": pd.array([int(seqs[at]) for at, _, _ in opened] + [None], "Int64"),
+            "is_seed": [s for _, _, s in opened] + [None],
+            "centre": [block.features[at] for at, _, _ in opened] + [None],
+            "f": [None] * len(opened) + [f], "q": pd.array([None] * len(opened) + [q], "Int64"),
+            "n_centres": pd.array([None] * len(opened) + [n], "Int64"),
+            "frontier": pd.array([None] * len(opened) + [capped], "Int64")})[names]
+
+    return replay
+
+
+def _survivors(points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    """The points of one block that may open a centre; all of them while the key has too few seeds."""
+    if points.empty or pd.isna(points["f"].iloc[0]):
+        return points.drop(columns="block")
+    block, f = PointBlock(points["features"].tolist()), float(points["f"].iloc[0])
+    for centre_id, centre in zip(centres["centre_id"], centres["centre"], strict=True):
+        block.offer(centre_id, centre)
+    passes = (block.best > 0) & ((f == 0) | (points["u"].to_numpy(np.float64) * f <= block.best))
+    return points[passes].drop(columns="block")
+
+
+def _make_labels(keys: list[str]):
+    def label(key, points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        """Each point's own centre, or the nearest of those opened before it."""
+        points = points.sort_values("seq", kind="stable")
+        centres = centres.sort_values("centre_id", kind="stable")
+        seqs, block = points["seq"].to_numpy(), PointBlock(points["features"].tolist())
+        own, role = np.zeros(len(seqs), np.int64), np.full(len(seqs), ASSIGNED, object)
+        for centre_id, since, is_seed, centre in zip(
+                centres["centre_id"].tolist(), centres["since"].tolist(), centres["is_seed"].tolist(),
+                centres["centre"].tolist(), strict=True):
+            first = int(np.searchsorted(seqs, since, "right"))
+            block.offer(centre_id, centre, first)
+            if first and seqs[first - 1] == since:
+                own[first - 1], role[first - 1] = centre_id, SEED if is_seed else OPENED
+        return pd.DataFrame({
+            **{name: [value] * len(seqs) for name, value in zip(keys, key, strict=False)},
+            "seq": seqs, "centre_id": np.where(own > 0, own, block.nearest), "role": role,
+            "d2": np.where(role == SEED, 0.0, block.best)})
+
+    return label
+
+
+def _dealt(rows: DataFrame, blocks: DataFrame, K: list[str], copied: bool) -> DataFrame:
+    """``rows`` with a ``block`` of their key: one by a hash of ``seq``, or a copy in each."""
+    joined = join_small(rows, blocks, K)
+    number = (F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if copied else
+              F.pmod(F.xxhash64("seq"), F.col("blocks")))
+    return joined.withColumn("block", number).drop("blocks")
 
 
 def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: int = 0,
                   prior: OnlineModel | None = None, work_dir: str | None = None,
-                  max_group_rows: int = 200_000, max_survivors: int = 50_000,
-                  growth: int = 4, default_k: int = 30, gate_power: int = 1,
+                  head_rows: int = HEAD_ROWS, block_rows: int = BLOCK_ROWS,
+                  max_survivors: int = 50_000, default_k: int = 30, gate_power: int = 1,
                   draws: str | None = None, max_centres: int | None = None) -> OnlineRun:
     """Cluster ``points`` (keys..., ``seq``, ``features``) one pass per key.
 
@@ -398,10 +280,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     ``md5('<seed>:<stage>:<keys>:<seq>')``.  With ``prior``, the run continues
     that model: the points must come after everything it has seen.
 
-    A key with at most ``max_group_rows`` points in the batch is clustered by
-    one grouped task that applies the rule directly.  Larger keys go through
-    the prefilter rounds, where no task holds more than ``max_survivors``
-    points of a key.  Both give the same answer.
+    ``head_rows`` points of each key are replayed first; ``block_rows`` and
+    ``max_survivors`` bound what one task holds.  None of them changes the answer.
 
     ``draws`` names a column of caller-supplied draws to use instead of the
     hashed ones.  ``gate_power`` 2 opens with probability
@@ -428,8 +308,13 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     # rather than recompute their parse and de-duplication three times.
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     key_fields = [pts.schema[c] for c in K]
-    kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"),
-                                F.max("seq").alias("max_seq"))
+    shares = [float(GROWTH) ** -j for j in range(STRETCHES, 0, -1)]
+    kinfo = pts.groupBy(*K).agg(F.count(F.lit(1)).alias("batch_lines"), F.max("seq").alias("max_seq"),
+                                F.percentile_approx("seq", shares, 10000).alias("ends"))
+    # Stretches end at these; the first one is the longest within ``head_rows``.
+    short = F.size(F.filter(F.array(*map(F.lit, [*shares, 1.0])), lambda s: s * F.col("batch_lines") <= head_rows))
+    ends = F.concat("ends", F.array("max_seq"))
+    kinfo = kinfo.withColumn("ends", F.slice(ends, F.greatest(short, F.lit(1)), F.size(ends)))
     if isinstance(k, DataFrame):
         k_table = k.select(*K, F.col("k_used").cast("int"))
         kinfo = kinfo.join(k_table, K, "left").withColumn(
@@ -445,8 +330,8 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
                           F.lit(0).cast("bigint").alias("q"),
                           F.lit(0).cast("bigint").alias("lines"),
                           F.lit(None).cast("bigint").alias("last_seq"),
-                          "batch_lines", "max_seq")
-        prior_centres = spark.createDataFrame([], _centre_schema(key_fields))
+                          "batch_lines", "max_seq", "ends")
+        prior_centres = _no_centres(spark, key_fields)
         carried = None
     else:
         if not user_keys:
@@ -458,51 +343,23 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
             F.coalesce("n_centres", F.lit(0)).cast("bigint").alias("n_centres"),
             "f", F.coalesce("q", F.lit(0)).cast("bigint").alias("q"),
             F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-            "last_seq", "batch_lines", "max_seq")
+            "last_seq", "batch_lines", "max_seq", "ends")
         prior_centres = prior.centres.select(*K, *centre_cols)
         carried = ps.join(kinfo.select(*K), K, "left_anti")
 
-    st = st.withColumn("small", F.col("batch_lines") <= F.lit(int(max_group_rows))).cache()
+    st = st.withColumn("frontier", F.lit(None).cast("bigint")).cache()
     cached = [pts, st]
-    sizes = st.agg(F.sum(F.col("small").cast("int")).alias("small"),
-                   F.sum((~F.col("small")).cast("int")).alias("large")).first()
-
-    if not sizes["small"] and not sizes["large"]:
-        empty = pts.select(*K, "seq", F.lit(None).cast("bigint").alias("centre_id"),
-                           F.lit(None).cast("string").alias("role"),
-                           F.lit(None).cast("double").alias("d2")).limit(0)
-        model = prior or OnlineModel(K, prior_centres, st.select(
-            *K, "k_used", "n_centres", "f", "q", "lines", "last_seq").limit(0))
-        if not user_keys:
-            empty = empty.drop(GLOBAL_KEY)
-            model = OnlineModel([], model.centres.drop(GLOBAL_KEY), model.state.drop(GLOBAL_KEY))
-        return OnlineRun(empty, model, cached)
-
-    label_parts: list[DataFrame] = []
-    centre_parts: list[DataFrame] = [prior_centres]
-    state_parts: list[DataFrame] = []
-    if sizes["small"]:
-        labels, centres, state = _run_small(work, K, key_fields, pts,
-                                            st.filter("small"), prior_centres, cached,
-                                            max_centres)
-        label_parts.append(labels)
-        centre_parts.append(centres)
-        state_parts.append(state)
-    if sizes["large"]:
-        labels, centres, state = _run_rounds(work, K, key_fields, pts,
-                                             st.filter(~F.col("small")), prior_centres,
-                                             max_survivors, growth, max_centres)
-        label_parts.append(labels)
-        centre_parts.append(centres)
-        state_parts.append(state)
-
-    assignments = _union_all(label_parts)
-    centres_final = _union_all(centre_parts)
+    new_centres, st = _run_rounds(work, K, key_fields, pts, st, prior_centres, prior is not None,
+                                  block_rows, max_survivors, max_centres)
+    assignments = _label_all(K, key_fields, pts, st, prior_centres, new_centres, block_rows).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    cached.append(assignments)
+    centres_final = prior_centres.unionByName(new_centres)
     counts = assignments.groupBy(*K, "centre_id").agg(F.count(F.lit(1)).alias("batch_weight"))
     centres_out = (centres_final.join(counts, K + ["centre_id"], "left")
                    .withColumn("weight", F.col("weight") + F.coalesce("batch_weight", F.lit(0)))
                    .drop("batch_weight"))
-    state_out = _union_all(state_parts).select(
+    state_out = st.select(
         *K, "k_used", "n_centres", "f", "q",
         (F.col("lines") + F.col("batch_lines")).alias("lines"),
         F.greatest(F.coalesce("last_seq", "max_seq"), "max_seq").alias("last_seq"))
@@ -515,166 +372,61 @@ def online_kmeans(points: DataFrame, keys=(), k=30, *, seed: int = 42, stage: in
     return OnlineRun(assignments, model, cached)
 
 
-def _run_small(work, K, key_fields, pts, st_small, prior_centres, cached, max_centres=None):
-    """Keys whose batch fits one task: the rule applied directly per key."""
-    spark = pts.sparkSession
-    ctx = st_small.select(*K, "k_used", "n_centres", "f", "q")
-    side = join_small(pts, ctx, K)
-    model_side = prior_centres.join(ctx.select(*K), K, "left_semi").select(
-        *K, "centre_id", "centre")
-    schema = _sequential_schema(key_fields)
-    out = (side.groupBy(*K).cogroup(model_side.groupBy(*K))
-           .applyInPandas(_make_sequential(K, schema, max_centres), schema)
-           .cache())
-    cached.append(out)
-    labels = out.filter(F.col("kind") == "label").select(*K, "seq", "centre_id", "role", "d2")
-    centres = out.filter(F.col("kind") == "centre").select(
-        *K, "centre_id", F.col("seq").alias("opened_seq"), "is_seed", "centre",
-        F.lit(0).cast("bigint").alias("weight"))
-    upd = out.filter(F.col("kind") == "state").select(
-        *K, F.col("f").alias("f2"), F.col("q").alias("q2"), F.col("n_centres").alias("n2"))
-    state = (st_small.join(upd, K, "left")
-             .withColumn("f", F.coalesce("f2", "f"))
-             .withColumn("q", F.coalesce("q2", "q"))
-             .withColumn("n_centres", F.coalesce("n2", "n_centres"))
-             .drop("f2", "q2", "n2"))
-    return labels, centres, state
-
-
-def _run_rounds(work, K, key_fields, pts, st, prior_centres, max_survivors, growth,
-                max_centres=None):
-    """Keys too large for one task: seeds, then prefilter rounds, then labels."""
+def _run_rounds(work, K, key_fields, pts, st, prior_centres, continued, block_rows, max_survivors, max_centres):
+    """Open the centres of all keys, stretch by stretch; returns the new centres and the state after them."""
     spark = pts.sparkSession
-    pts_path = f"{work}/points"
-    (pts.join(st.select(*K), K, "left_semi").sortWithinPartitions("seq")
-     .write.mode("overwrite").parquet(pts_path))
-    pts = spark.read.parquet(pts_path)
-    # Block bounds per key: approximate quantiles of seq at growth^-j.
-    probs = [float(growth) ** -j for j in range(QUANTILE_STEPS, 0, -1)]
-    bounds = pts.groupBy(*K).agg(F.percentile_approx("seq", probs, 10000).alias("bounds"))
-    st = st.join(bounds, K, "left")
-    prior_centres = prior_centres.join(st.select(*K), K, "left_semi")
-    st = st.withColumn("need", F.greatest(
-        F.col("k_used") + SEED_EXTRA - F.col("n_centres"), F.lit(0)).cast("bigint"))
-
-    # Seeds: the first `need` points of each key (a per-key top-n, limited
-    # on each partition before the shuffle).
-    max_need = st.agg(F.max("need")).first()[0] or 0
-    centre_parts: list[DataFrame] = [prior_centres]
-    if max_need > 0:
-        w = Window.partitionBy(*K).orderBy("seq")
-        ranked = (pts.select(*K, "seq", "features")
-                  .withColumn("rn", F.row_number().over(w))
-                  .filter(F.col("rn") <= F.lit(int(max_need))))
-        needs = st.filter(F.col("need") > 0).select(*K, "need", "n_centres")
-        seeds_path = f"{work}/seeds"
-        (join_small(ranked, needs, K)
-         .filter(F.col("rn") <= F.col("need"))
-         .select(*K, (F.col("n_centres") + F.col("rn")).cast("bigint").alias("centre_id"),
-                 F.col("seq").alias("opened_seq"), F.lit(True).alias("is_seed"),
-                 F.col("features").alias("centre"),
-                 F.lit(0).cast("bigint").alias("weight"))
-         .write.mode("overwrite").parquet(seeds_path))
-        seeds = spark.read.parquet(seeds_path)
-        centre_parts.append(seeds)
-        seed_stats = seeds.groupBy(*K).agg(F.count(F.lit(1)).alias("new_seeds"),
-                                           F.max("opened_seq").alias("last_seed_seq"))
-        st = (st.join(seed_stats, K, "left")
-              .withColumn("n_centres", F.col("n_centres") + F.coalesce("new_seeds", F.lit(0))))
-    else:
-        st = st.withColumn("new_seeds", F.lit(None).cast("bigint")).withColumn(
-            "last_seed_seq", F.lit(None).cast("bigint"))
-
-    completing = st.filter(F.col("f").isNull()
-                           & (F.col("n_centres") == F.col("k_used") + SEED_EXTRA)
-                           & (F.coalesce("new_seeds", F.lit(0)) > 0)).select(*K)
-    seed_centres = _union_all(centre_parts).filter("is_seed").join(completing, K, "left_semi")
-    f_init = initial_cost(seed_centres, K)
-    st = (st.join(f_init, K, "left").withColumn("f", F.coalesce("f", "f_init")).drop("f_init")
-          .withColumn("frontier", F.when(F.coalesce("new_seeds", F.lit(0)) > 0,
-                                         F.col("last_seed_seq")))
-          .withColumn("bounds", F.concat(F.coalesce("bounds", F.array().cast("array<bigint>")),
-                                         F.array("max_seq")))
-          .withColumn("done", F.col("f").isNull()
-                      | F.coalesce(F.col("frontier") >= F.col("max_seq"), F.lit(False)))
-          .select(*K, "k_used", "n_centres", "f", "q", "lines", "last_seq", "batch_lines",
-                  "max_seq", "bounds", "frontier", "done"))
-
-    replay_schema = _replay_schema(key_fields)
-    replay = _make_replay(K, max_survivors, replay_schema, max_centres)
-    rnd = 0
+    schema = _replay_schema(key_fields)
+    replay = _make_replay(K, max_survivors, schema, max_centres)
+    fields = ["seq", "features", "u", "f", "q", "k_used", "n_centres"]
+    new_centres = _no_centres(spark, key_fields)
+    turn = 0
     while True:
-        st_path = f"{work}/state_{rnd}"
-        st.write.mode("overwrite").parquet(st_path)
-        st = spark.read.parquet(st_path)
-        act = (st.filter(~F.col("done"))
-               .withColumn("hi", F.element_at(F.filter(
-                   "bounds", lambda b: F.col("frontier").isNull() | (b > F.col("frontier"))), 1)))
-        summary = act.agg(F.count(F.lit(1)).alias("n"), F.min("frontier").alias("lo"),
-                          F.max("hi").alias("hi")).first()
-        if not summary["n"]:
-            break
-        centres_now = _union_all(centre_parts).join(act.select(*K), K, "left_semi")
-        arrays = centres_now.groupBy(*K).agg(F.array_sort(F.collect_list(
-            F.struct("centre_id", "centre"))).alias("cs"))
-        ctx = act.select(*K, "frontier", "hi", "f", "q", "k_used", "n_centres").join(arrays, K)
-        block = pts.filter(F.col("seq") <= F.lit(int(summary["hi"])))
-        if summary["lo"] is not None:
-            block = block.filter(F.col("seq") > F.lit(int(summary["lo"])))
-        cand = (join_small(block, ctx, K, nested_vector_columns=["cs"])
-                .filter((F.col("frontier").isNull() | (F.col("seq") > F.col("frontier")))
-                        & (F.col("seq") <= F.col("hi")))
-                .withColumn("nn", nearest("features", "cs")))
-        survivors = cand.filter((F.col("nn.d2") > 0)
-                                & ((F.col("f") == 0) | (F.col("u") * F.col("f") <= F.col("nn.d2"))))
-        w = Window.partitionBy(*K).orderBy("seq")
-        survivors = (survivors.select(*K, "seq", "features", "u", "f", "q", "k_used", "n_centres")
-                     .withColumn("rn", F.row_number().over(w))
-                     .filter(F.col("rn") <= F.lit(int(max_survivors))).drop("rn"))
-        out_path = f"{work}/round_{rnd}"
-        (survivors.groupBy(*K).cogroup(centres_now.select(*K, "centre_id", "centre").groupBy(*K))
-         .applyInPandas(replay, replay_schema)
-         .write.mode("overwrite").parquet(out_path))
-        out = spark.read.parquet(out_path)
-        centre_parts.append(out.filter(F.col("kind") == "centre").select(
-            *K, "centre_id", "opened_seq", F.lit(False).alias("is_seed"), "centre",
-            F.lit(0).cast("bigint").alias("weight")))
-        upd = out.filter(F.col("kind") == "state").select(
-            *K, F.col("f").alias("f2"), F.col("q").alias("q2"),
-            F.col("n_centres").alias("n2"), F.col("frontier").alias("capped"))
-        st = (st.join(act.select(*K, "hi"), K, "left").join(upd, K, "left")
-              .withColumn("f", F.coalesce("f2", "f"))
-              .withColumn("q", F.coalesce("q2", "q"))
-              .withColumn("n_centres", F.coalesce("n2", "n_centres"))
-              .withColumn("frontier", F.when(~F.col("done"), F.coalesce("capped", "hi"))
-                          .otherwise(F.col("frontier")))
-              .withColumn("done", F.col("done") | (F.col("frontier") >= F.col("max_seq")))
-              .drop("f2", "q2", "n2", "capped", "hi"))
-        rnd += 1
-
-    # Label every point against the centres open when it arrived.
-    new_centres = _union_all(centre_parts[1:]) if len(centre_parts) > 1 else None
-    # Those of earlier batches were open for all rows of this one, late arrivals included.
-    earlier = prior_centres.withColumn("opened_seq", F.lit(None).cast("bigint"))
-    arrays = _union_all([earlier, *centre_parts[1:]]).groupBy(*K).agg(F.array_sort(F.collect_list(
-        F.struct("centre_id", "opened_seq", "is_seed", "centre"))).alias("cs"))
-    own = F.try_element_at(F.filter("cs", lambda c: c["opened_seq"] == F.col("seq")), F.lit(1))
-    near = nearest("features", "cs", keep=lambda c: (
-        c["opened_seq"].isNull() | (c["opened_seq"] < F.col("seq"))))
-    labelled = (join_small(pts, arrays, K, nested_vector_columns=["cs"])
-                .withColumn("own", own).withColumn("nn", near)
-                .select(*K, "seq",
-                        F.coalesce("own.centre_id", "nn.id").alias("centre_id"),
-                        F.when(F.col("own").isNull(), F.lit(ASSIGNED))
-                        .when(F.col("own.is_seed"), F.lit(SEED))
-                        .otherwise(F.lit(OPENED)).alias("role"),
-                        F.when(F.col("own.is_seed"), F.lit(0.0))
-                        .otherwise(F.col("nn.d2")).alias("d2")))
-    assign_path = f"{work}/assignments"
-    labelled.write.mode("overwrite").parquet(assign_path)
-    if new_centres is None:
-        new_centres = prior_centres.limit(0)
-    return spark.read.parquet(assign_path), new_centres, st
+        later = F.filter("ends", lambda e: F.col("frontier").isNull() | (e > F.col("frontier")))
+        st = st.withColumns({  # a finished key has no next end
+            "hi": F.try_element_at(later, F.lit(1)),
+            "blocks": F.ceil(F.col("batch_lines") * F.pow(F.lit(float(GROWTH)), 1 - F.size(later)) / block_rows)})
+        reach = st.filter("hi is not null").agg(F.count("*").alias("n"), F.max("hi").alias("hi"), F.min(
+            F.coalesce("frontier", F.lit(-(1 << 63)))).alias("lo")).first()
+        if not reach["n"]:
+            return new_centres, st
+        if turn:  # plans stay as short as in the first round
+            st.write.mode("overwrite").parquet(f"{work}/state_{turn}")
+            st = spark.read.parquet(f"{work}/state_{turn}")
+        active = st.filter("hi is not null")
+        centres = prior_centres.unionByName(new_centres).select(*K, "centre_id", "centre")
+        stretch = join_small(pts.filter(F.col("seq").between(reach["lo"], reach["hi"])), active.select(
+            *K, "f", "q", "k_used", "n_centres", "frontier", "hi"), K).filter(
+            (F.col("seq") <= F.col("hi")) & (F.col("frontier").isNull() | (F.col("seq") > F.col("frontier")))).select(*K, *fields)
+        if turn or continued:
+            blocks = active.select(*K, "blocks")
+            kept = T.StructType([stretch.schema[c] for c in [*K, *fields]])
+            stretch = (_dealt(stretch, blocks, K, False).groupBy(*K, "block")
+                       .cogroup(_dealt(centres, blocks, K, True).groupBy(*K, "block")).applyInPandas(_survivors, kept))
+        place = F.row_number().over(Window.partitionBy(*K).orderBy("seq"))
+        survivors = stretch.withColumn("place", place).filter(F.col("place") <= max_survivors).drop("place")
+        path = f"{work}/round_{turn}"
+        (survivors.groupBy(*K).cogroup(join_small(centres, active.select(*K), K).groupBy(*K))
+         .applyInPandas(replay, schema).write.mode("overwrite").parquet(path))
+        out = spark.read.parquet(path)
+        new_centres = new_centres.unionByName(out.filter("kind = 'centre'").select(
+            *K, "centre_id", "opened_seq", "is_seed", "centre", F.lit(0).cast("bigint").alias("weight")))
+        after = out.filter("kind = 'state'").select(*K, F.struct("f", "q", "n_centres", "frontier").alias("after"))
+        # A key without survivors keeps its state and moves on.
+        st = st.join(after, K, "left").select(
+            *K, "k_used", *[F.coalesce(f"after.{c}", c).alias(c) for c in ("n_centres", "f", "q")], "lines", "last_seq",
+            "batch_lines", "max_seq", "ends", F.coalesce("after.frontier", "hi", "frontier").alias("frontier"))
+        turn += 1
+
+
+def _label_all(K, key_fields, pts, st, prior_centres, new_centres, block_rows) -> DataFrame:
+    """Every point's label.  Centres of earlier batches were open for all rows of this one, late arrivals included."""
+    blocks = st.select(*K, F.ceil(F.col("batch_lines") / block_rows).alias("blocks"))
+    open_ = prior_centres.withColumn("since", F.lit(-(1 << 63))).unionByName(
+        new_centres.withColumn("since", F.col("opened_seq"))).select(*K, "centre_id", "since", "is_seed", "centre")
+    schema = T.StructType([*key_fields, T.StructField("seq", T.LongType()), T.StructField("centre_id", T.LongType()),
+                           T.StructField("role", T.StringType()), T.StructField("d2", T.DoubleType())])
+    return (_dealt(pts.select(*K, "seq", "features"), blocks, K, False).groupBy(*K, "block")
+            .cogroup(_dealt(open_, blocks, K, True).groupBy(*K, "block")).applyInPandas(_make_labels(K), schema))
 
 
 def seed_pairs(seed_centres: DataFrame, keys) -> DataFrame:

@@ -23,10 +23,9 @@ def hand_case_rows():
     return rows
 
 
-@pytest.mark.parametrize("max_group_rows", [200_000, 0])
-def test_hand_worked_case(spark, max_group_rows):
-    labels, centres, state = _run(spark, hand_case_rows(), 16,
-                                  max_group_rows=max_group_rows, max_survivors=2)
+@pytest.mark.parametrize("bounds", [{}, {"head_rows": 5, "block_rows": 3, "max_survivors": 9}])
+def test_hand_worked_case(spark, bounds):
+    labels, centres, state = _run(spark, hand_case_rows(), 16, **bounds)
     assert state.f == 5.0
     assert labels[26] == (26, "assigned", 0.0)     # a duplicate never opens
     assert labels[27] == (26, "assigned", 1.0)     # u*f = 2.5 exceeds d2
@@ -78,12 +77,12 @@ def _random_rows(seed, n, dims):
 
 
 @pytest.mark.parametrize("case", range(3))
-def test_matches_sequential_model_on_both_paths(spark, case):
+def test_matches_sequential_model_whatever_a_task_holds(spark, case):
     rows = _random_rows(case, 400, [1, 2, 3])
     draws = {seq: draw(42, 0, [], seq) for seq, _ in rows}
     expected, exp_centres, f, q = online(rows, 16, draws)
     df = spark.createDataFrame(rows, "seq long, features array<double>")
-    for kw in ({}, {"max_group_rows": 0, "max_survivors": 5}):
+    for kw in ({}, {"head_rows": 30, "block_rows": 20, "max_survivors": 60}):
         run = online_kmeans(df, (), 16, **kw)
         got = {r.seq: (r.centre_id, r.role, r.d2) for r in run.assignments.collect()}
         assert got == expected
@@ -95,7 +94,7 @@ def test_keyed_equals_separate_runs(spark):
     rows = _random_rows(7, 300, [2])
     keyed = [("a" if i % 3 else "b", seq, v) for i, (seq, v) in enumerate(rows)]
     df = spark.createDataFrame(keyed, "key string, seq long, features array<double>")
-    run = online_kmeans(df, ["key"], 16, max_group_rows=50, max_survivors=7)
+    run = online_kmeans(df, ["key"], 16, head_rows=40, block_rows=25)
     got = {(r.key, r.seq): (r.centre_id, r.role, r.d2) for r in run.assignments.collect()}
     for key in ("a", "b"):
         pts = [(s, v) for k_, s, v in keyed if k_ == key]
@@ -110,7 +109,7 @@ def test_continuing_from_a_model_equals_one_run(spark):
     whole = online_kmeans(df, (), 16)
     first = online_kmeans(df.filter("seq < 400"), (), 16)
     second = online_kmeans(df.filter("seq >= 400"), (), 16, prior=first.model,
-                           max_group_rows=0, max_survivors=3)
+                           head_rows=20, block_rows=11)
     both = first.assignments.unionByName(second.assignments)
     assert sorted(both.collect()) == sorted(whole.assignments.collect())
     w1 = {r.centre_id: r.weight for r in whole.model.centres.collect()}
