@@ -147,9 +147,15 @@ def feed_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- online clustering -----------------------------------------------------
 
-def cluster_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every valid line with its online centre: seed, opened or assigned."""
-    return _clustering(spark, data_dir).assignments
+def cluster_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label every valid line with its online centre: seed, opened or assigned.
+
+    Writes the ``assignments`` by feed, ``centres``, ``state`` (``f``, ``q``), heaviest centres (``snapshots``) and
+    malformed lines (``quarantine``) to ``out_dir``, or to a new folder beside the checkpoints.
+    """
+    out = out_dir or scratch_dir(spark, "feed-clusters")
+    return cluster_feeds(*_inputs(spark, data_dir), out_dir=out, quarantine_dir=f"{out}/quarantine",
+                         snapshot_dir=f"{out}/snapshots").assignments
 
 
 def centre_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,16 +267,17 @@ def _final_centres(c: FeedClustering, feeds: DataFrame) -> DataFrame:
 def cluster_and_refine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Online summary, its 50 heaviest centres, then Lloyd's k final centres.
 
-    With ``out_dir`` the job writes the online assignments and centres, the
-    heaviest centres, the final centres and the final label of every line.
+    The job writes the online assignments and centres (``online``), the heaviest
+    centres (``top``), the ``final`` centres and the final label of every line (``labels``) to
+    ``out_dir``, or to a new folder beside the checkpoints.
     """
+    out = out_dir or scratch_dir(spark, "refined-feeds")
     lines, feeds = _inputs(spark, data_dir)
-    c = cluster_feeds(lines, feeds, out_dir=f"{out_dir}/online" if out_dir else None)
-    final = _final_centres(c, feeds)
-    if out_dir:
-        top_centres(c.centres, ["feed_id"]).write.mode("overwrite").parquet(f"{out_dir}/top")
-        final.write.mode("overwrite").parquet(f"{out_dir}/final")
-        _label_final(c, final).write.mode("overwrite").parquet(f"{out_dir}/labels")
+    c = cluster_feeds(lines, feeds, out_dir=f"{out}/online")
+    top_centres(c.centres, ["feed_id"]).write.mode("overwrite").parquet(f"{out}/top")
+    _final_centres(c, feeds).write.mode("overwrite").parquet(f"{out}/final")
+    final = spark.read.parquet(f"{out}/final")
+    _label_final(c, final).write.mode("overwrite").parquet(f"{out}/labels")
     return final
 
 
@@ -317,12 +324,11 @@ def lloyd_by_feed(spark: SparkSession, data_dir: str, report_dir: str | None = N
     """Lloyd's k-means on all valid lines of each feed, from prefix positions.
 
     Feeds with fewer than ``k - 1`` valid lines give no rows; they are
-    written to ``report_dir`` when given.
+    written to ``report_dir``, or to a new folder beside the checkpoints.
     """
     lines, feeds = _inputs(spark, data_dir)
     result = lloyd_kmeans(valid_feed_points(lines), ["feed_id"], feed_cluster_counts(feeds))
-    if report_dir:
-        result.too_few.write.mode("overwrite").parquet(report_dir)
+    result.too_few.write.mode("overwrite").parquet(report_dir or scratch_dir(spark, "short-feeds"))
     return result.centres.select("feed_id", "centre_no", "centre", "size")
 
 
@@ -409,10 +415,12 @@ def centre_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_feeds_from_start_centres(spark: SparkSession, data_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
-    """Lloyd's k-means per feed for 100 rounds from the current starting centres."""
+    """Lloyd's k-means per feed for 100 rounds from the current starting centres.
+
+    Writes the refined centres by feed to ``out_dir``, or to a new folder beside the checkpoints.
+    """
     c = _one_update(spark, data_dir, 100).select("feed_id", "centre_no", "centre", "size")
-    if out_dir:
-        c.write.mode("overwrite").partitionBy("feed_id").parquet(out_dir)
+    c.write.mode("overwrite").partitionBy("feed_id").parquet(out_dir or scratch_dir(spark, "refined-starts"))
     return c
 
 

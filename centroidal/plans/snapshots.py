@@ -92,8 +92,11 @@ def refine_log(log: DataFrame, k: int = REFINED_K, max_iter: int = DEFAULT_ROUND
 
 def refine_snapshot_log(spark: SparkSession, data_dir: str, k: int = REFINED_K,
                         max_iter: int = DEFAULT_ROUNDS, report_path: str | None = None) -> DataFrame:
-    """Lloyd's k-means (k = 30, 100 rounds) on the centres of every snapshot."""
-    return refine_log(_log(spark, data_dir), k, max_iter, report_path)
+    """Lloyd's k-means (k = 30, 100 rounds) on the centres of every snapshot.
+
+    Snapshot lines that cannot be refined are written to ``report_path``, or to a new folder beside the checkpoints.
+    """
+    return refine_log(_log(spark, data_dir), k, max_iter, report_path or scratch_dir(spark, "unrefined-snapshots"))
 
 
 def refine_log_files(spark: SparkSession, log_root: str, k: int = REFINED_K,
