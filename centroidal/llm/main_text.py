@@ -8,9 +8,10 @@ by smoothness edges.  The cheapest cut labels all blocks of the page at once.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +38,38 @@ NOTICES = set("ad ads adv advert advertisement advertisements sponsor sponsored
 ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 #: Class names such as has-sidebar tell how a page is laid out, not what the element is.
 LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S+", re.IGNORECASE)
-#: Marked by its class or id, or by a role or style that holds for all it contains.
-NAMED, VETOED = 1, 2
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-WHOLE_PAGE = {"html", "body"}
+#: The class names of these tell about the page and its state, not that they are boilerplate.
+WHOLE_PAGE = {"html", "body", "main", "article"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: What a mark as boilerplate costs, and how strongly neighbours and siblings hold together.
+MARKED, NEIGHBOURS, SIBLINGS = 8.0, 0.3, 1.0
+#: Marked elements within each other that are told apart; deeper ones go with those around them.
+MOST_MARKS = 20
 
 
-class Block:
-    """A run of text between block tags, and where it stands."""
+class Place(NamedTuple):
+    """An open element and what it takes over from those around it."""
 
-    __slots__ = ("text", "linked", "path", "parent", "tag")
+    tag: str
+    number: int
+    block: str = ""  # the innermost block element, its number and its parent's
+    block_number: int = 0
+    parent: int = 0
+    marks: tuple[int, ...] = ()  # numbers of the elements around whose tag or class name means boilerplate
+    vetoed: bool = False  # by a role or style that holds for all that an element has in it
+    inside: bool = False  # of an article or main element
+    in_header: bool = False
+    never: bool = False
+    linked: bool = False
 
-    def __init__(self, text: str, linked: int, path: list[tuple[str, int, int]]):
-        self.text, self.linked, self.path = text, linked, path
-        self.tag = next((t for t, _, _ in reversed(path) if t not in INLINE), "")
-        blocks = [n for t, n, _ in path if t not in INLINE]
-        self.parent = blocks[-2] if len(blocks) > 1 else 0
+
+class Block(NamedTuple):
+    """A run of text between block tags, how much of it is linked, and where it stands."""
+
+    text: str
+    linked: int
+    place: Place
 
 
 class Blocks(HTMLParser):
@@ -60,7 +77,7 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, number, and how it is marked as boilerplate (0 if not)
+        self.open: list[Place] = []
         self.found: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.count = 0
@@ -68,14 +85,14 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append(Block(text, self.linked, self.open.copy()))
+            self.found.append(Block(text, self.linked, self.open[-1] if self.open else Place("", 0)))
         self.parts, self.linked = [], 0
 
     def end_head(self) -> None:
-        self.open = self.open[:next((i for i, e in enumerate(self.open) if e[0] == "head"), len(self.open))]
+        self.open = self.open[:next((i for i, e in enumerate(self.open) if e.tag == "head"), len(self.open))]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1].tag == "head":
             self.end_head()
         if tag in EMPTY:
             self.parts.append(" ")
@@ -84,10 +101,10 @@ class Blocks(HTMLParser):
             self.end_block()
             ends = CLOSES.get(tag, set()) | {"p"}
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in ends:
+                if self.open[at].tag in ends:
                     del self.open[at:]
                     break
-                if self.open[at][0] in KEEPS_OPEN:
+                if self.open[at].tag in KEEPS_OPEN:
                     break
         self.count += 1
         named = dict(attrs)
@@ -95,42 +112,42 @@ class Blocks(HTMLParser):
         words = {w.lower() for w in NAME_PARTS.findall(names)} | set(re.split(r"[\W_]+", names.lower()))
         vetoed = ((named.get("role") or "").lower() in ROLES or "hidden" in named
                   or named.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", named.get("style") or ""))
-        mark = 0 if tag in WHOLE_PAGE else VETOED if vetoed else NAMED if words & NOTICES else 0
-        self.open.append((tag, self.count, mark))
+        marked = tag in AROUND or tag not in WHOLE_PAGE and not words.isdisjoint(NOTICES)
+        up, is_block = self.open[-1] if self.open else Place("", 0), tag not in INLINE
+        self.open.append(Place(
+            tag, self.count, tag if is_block else up.block, self.count if is_block else up.block_number,
+            up.block_number if is_block else up.parent, (*up.marks, self.count) if marked and len(up.marks) < MOST_MARKS else up.marks,
+            up.vetoed or bool(vetoed), up.inside or tag in ("article", "main"), up.in_header or tag == "header",
+            up.never or tag in NEVER, up.linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in EMPTY:
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and self.open[at].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self.open and self.open[-1].tag == "head" and data.strip():
             self.end_head()
-        tags = [t for t, _, _ in self.open]
-        if NEVER.isdisjoint(tags):
+        up = self.open[-1] if self.open else Place("", 0)
+        if not up.never:
             self.parts.append(data)
-            self.linked += len(data) if "a" in tags else 0
-
-
-def content_cost(block: Block, has_main: bool, wrapped: bool = False) -> float:
-    """Positive for likely content, negative for likely boilerplate.
-
-    On a ``wrapped`` page, class names count only from the outermost article or main element inwards.
-    """
-    tags = [t for t, _, _ in block.path]
-    inside = "article" in tags or "main" in tags
-    first = next((i for i, t in enumerate(tags) if t in ("article", "main")), 0) if wrapped else 0
-    score = 4.0 if inside else -4.0 if has_main else 0.0
-    if any(mark == VETOED or mark and i >= first for i, (_, _, mark) in enumerate(block.path)) or not AROUND.isdisjoint(tags):
-        score -= 20.0
-    if "header" in tags:
-        score -= 2.0 if inside and block.tag == "h1" else 20.0
-    score += {"p": 1.0, "h1": 1.5, "h2": 0.5, "h3": 0.5, "pre": 1.0, "blockquote": 1.0, "li": -0.5}.get(block.tag, -0.5)
+            self.linked += len(data) if up.linked else 0
+
+
+def content_cost(block: Block, has_main: bool, lifted: set[int]) -> float:
+    """Positive for likely content, negative for likely boilerplate; ``lifted`` marks do not count."""
+    place = block.place
+    score = 4.0 if place.inside else -4.0 if has_main else 0.0
+    if place.vetoed or not lifted.issuperset(place.marks):
+        score -= MARKED
+    if place.in_header:
+        score -= 2.0 if place.inside and place.block == "h1" else MARKED
+    score += {"p": 1.0, "h1": 1.5, "h2": 0.5, "h3": 0.5, "pre": 1.0, "blockquote": 1.0, "li": -0.5}.get(place.block, -0.5)
     score += min(len(block.text) / 100, 2.0) - 0.5
     return score - 4.0 * block.linked / len(block.text)
 
@@ -188,11 +205,24 @@ def content_side(costs: list[float], ties: list[tuple[int, int, float]]) -> list
 
 
 def content_costs(blocks: list[Block]) -> list[float]:
-    """Each block's cost.  A class name that would cost a page nearly all of its text belongs to a wrapper."""
-    has_main = any(t in ("article", "main") for b in blocks for t, _, _ in b.path)
-    plain, wrapped = ([content_cost(b, has_main, w) for b in blocks] for w in (False, True))
-    size = lambda costs: sum(len(b.text) for b, c in zip(blocks, costs, strict=True) if c > 0)
-    return wrapped if 10 * size(plain) < size(wrapped) else plain
+    """Each block's cost.
+
+    Marks that leave a page without a single paragraph belong to wrappers, such as a form around the whole page: the
+    outermost ones around its text are lifted, one level after the other, until there is one.
+    """
+    has_main, lifted = any(b.place.inside for b in blocks), set()
+    while True:
+        costs = [content_cost(b, has_main, lifted) for b in blocks]
+        if any(c > 0 and b.place.block not in HEADINGS for b, c in zip(blocks, costs, strict=True)):
+            return costs
+        sizes: Counter[int] = Counter()
+        for b in blocks:
+            outer = next((m for m in b.place.marks if m not in lifted), None)
+            if outer and content_cost(b, has_main, lifted.union(b.place.marks)) > 0:
+                sizes[outer] += len(b.text) - b.linked
+        if not sizes:
+            return costs
+        lifted.add(max(sizes, key=sizes.get))
 
 
 def main_text(html: str | None) -> str:
@@ -205,10 +235,10 @@ def main_text(html: str | None) -> str:
     ties, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            ties.append((i - 1, i, 0.3))
-        if block.parent in last:
-            ties.append((last[block.parent], i, 1.0))
-        last[block.parent] = i
+            ties.append((i - 1, i, NEIGHBOURS))
+        if block.place.parent in last:
+            ties.append((last[block.place.parent], i, SIBLINGS))
+        last[block.place.parent] = i
     kept = content_side(content_costs(blocks), ties)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 

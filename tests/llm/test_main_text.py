@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import pytest
 
@@ -25,11 +26,30 @@ LONG = "Long sentences, with commas and more words than any menu entry would eve
     (f"<div class='page has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", LONG),
     (f"<h1>Site</h1><div class='page sidebar-right'><article><p>{LONG}</p><div class=share>{LONG}</div></article>"
      f"<div class=sidebar><p>{LONG}</p></div></div>", LONG),
-    (f"<article><p>{LONG}</p></article><div class=related><article><p>{LONG}</p></article></div>", LONG)])
+    (f"<article><p>{LONG}</p></article><div class=related><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='wrap overflow-hidden'><article class='overflow-hidden'><p>{LONG}</p></article></div>", LONG),
+    (f"<p>Short teaser of it.</p><article class='comment-status-open'><p>{LONG}</p></article>", LONG),
+    (f"<form id=aspnetForm><div class=menu><a href=x>Home</a></div><div><p>{LONG}</p></div><div class=footer>{LONG}</div></form>", LONG),
+    (f"<h1>Site</h1><div class='layout sidebar-right'><div><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", f"Site\n{LONG}"),
+    ("<nav><a href=x>Home</a> <a href=y>More</a></nav><form>Name <input></form>", "")])
 def test_main_text(html, want):
     assert main_text.main_text(html) == want
 
 
+def test_the_cut_keeps_a_short_line_between_paragraphs():
+    """By itself the line looks like boilerplate; where nothing around it is content, it is."""
+    line = "<div>Three stars</div>"
+    assert main_text.main_text(f"<section><p>{LONG}</p>{line}<p>{LONG}</p></section>") == f"{LONG}\nThree stars\n{LONG}"
+    assert main_text.main_text(f"<section><p>{LONG}</p></section><section>{line}</section>") == LONG
+
+
+@pytest.mark.parametrize("html", ["<div>x" * 30_000, "<b>x" * 30_000, "<div class=menu>x" * 30_000])
+def test_deep_nesting_takes_linear_time(html):
+    start = time.monotonic()
+    main_text.main_text(html)
+    assert time.monotonic() - start < 20
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(9)
     for _ in range(60):
