@@ -40,3 +40,13 @@ def test_ties_nulls_and_clashing_columns(spark):
     assert got == [(None, None, "skip")] * 2 + [("http://a.com/x", "a.com/x", "block"), ("http://b.com", "com", "block")]
     assert {r.verdict for r in url_rules.judge_urls(pages, frame.where("false")).collect()} == {"allow"}
     assert url_rules.judge_urls(pages.where("false"), frame).collect() == []
+
+
+def test_rules_that_share_a_hash_prefix_are_told_apart(spark):
+    rules = [(f"h{i}.com", f"/{i % 7}", "block" if i % 2 else "allow") for i in range(40)]
+    frame = spark.createDataFrame(rules, "host string, path string, verdict string")
+    urls = [f"http://{sub}h{i}.com/{i % 5}/x" for i in range(40) for sub in ("", "www.")]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    want = {u: plain_verdict(u, rules)[2:] for u in urls}
+    for digits in (0, 1, 64):
+        assert {r.url: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, frame, prefix_digits=digits).collect()} == want
