@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centroidal.plans.snapshots import REFINED_K, refine_log
 from centroidal.sources import points as P
 from centroidal.sources import snapshot_log as S
-from centroidal.streaming.clustering import dedupe_point_lines
+from centroidal.streaming.seen import SeenIds
 
 
 def refine_log_stream(log: DataFrame, out_root: str, checkpoint: str, *, k: int = REFINED_K,
@@ -38,8 +38,8 @@ def ingest_stream(lines: DataFrame, out_root: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Validate point lines as they land; append typed points and quarantine.
 
-    Redelivered copies are dropped across batches by the stream's
-    de-duplication state.  Points go to ``points/batch=<n>/feed_id=<id>``
+    Redelivered copies are dropped across batches by the ids kept under
+    ``seen``.  Points go to ``points/batch=<n>/feed_id=<id>``
     and malformed lines to ``quarantine/batch=<n>``.
     """
     def write(batch: DataFrame, batch_id: int):
@@ -50,6 +50,7 @@ def ingest_stream(lines: DataFrame, out_root: str, checkpoint: str,
          .parquet(f"{out_root}/quarantine/batch={batch_id}"))
         typed.unpersist()
 
-    return (dedupe_point_lines(lines).writeStream.foreachBatch(write)
+    seen = SeenIds(lines.sparkSession, f"{out_root}/seen", ["line_id"])
+    return (lines.writeStream.foreachBatch(seen.once(write))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
