@@ -88,7 +88,7 @@ def level_windows(rows: DataFrame, lengths: list[int], level: int) -> DataFrame:
                               "hash": _keys(hashes[chosen], level == len(lengths) - 1)})
         return found.sort_values(["hash", "doc_id"]).drop_duplicates()  # in order, they compress better
 
-    return by_batch(rows.where("first_copy is null").select("doc_id", "text", "marks"), work,
+    return by_batch(rows.where("copied is not true").select("doc_id", "text", "marks"), work,
                     "doc_id bigint, hash bigint")
 
 
@@ -109,17 +109,19 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     A word goes when it lies in ``span`` consecutive words that also stand in a document with a smaller
     doc_id, as the texts came in.  ``kept`` joins the other words, unchanged, by one space.  Words are runs of
     anything but ASCII white space; null and empty texts have none.  A row without a doc_id stays whole and removes nothing; rows
-    that share a doc_id are one document.  Exact copies of an earlier text are settled by a digest of the whole text.
+    that share a doc_id remove nothing from each other.  Exact copies of an earlier text are settled by a digest of the whole text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     # Every join below deals out the same rows by doc_id, so that Spark shuffles the texts once.
     nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    digests = docs.select("doc_id", F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest"))
+    digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+    digests = docs.select("doc_id", digest.alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.max("doc_id").alias("last_copy")).where(
         "first_copy < last_copy")
-    copies = digests.join(first, "digest").where("doc_id > first_copy").groupBy("doc_id").agg(F.min("first_copy").alias("first_copy"))
+    copies = digests.join(first, "digest").where("doc_id > first_copy").groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
     lengths, marks = levels(span), None
-    whole = docs.join(copies, "doc_id", "left")
+    whole = docs.join(copies, "doc_id", "left").select("doc_id", "text", F.when(
+        F.col("copies").isNotNull(), F.array_contains("copies", digest)).otherwise(False).alias("copied"))
     for level in range(len(lengths)):
         rows = whole.withColumn("marks", F.lit(None).cast("array<bigint>")) if marks is None else whole.join(marks, "doc_id")
         marks = shared_windows(level_windows(rows, lengths, level), level == len(lengths) - 1)
@@ -144,7 +146,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
     # As strings, ids next to nulls stay whole numbers in pandas.
     last = whole.join(marks, "doc_id", "left").select(
-        F.col("doc_id").cast("string"), "text", F.col("first_copy").isNotNull().alias("copied"), "marks")
+        F.col("doc_id").cast("string"), "text", F.coalesce("copied", F.lit(False)).alias("copied"), "marks")
     last = last.union(nameless.select(F.lit(None), "text", F.lit(False), F.lit(None)))
     return by_batch(last, cut, "doc_id string, n_words bigint, n_removed bigint, kept string").withColumn(
         "doc_id", F.col("doc_id").cast("bigint"))

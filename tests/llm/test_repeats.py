@@ -58,3 +58,9 @@ def test_rows_without_ids_and_repeated_rows(spark, make_docs):
     got = sorted((tuple(r)[:3] for r in repeats.remove_repeats(docs).collect()), key=str)
     assert got == [(4, 20, 0), (4, 20, 0), (7, 21, 20), (8, 0, 0), (None, 20, 0)]
     assert repeats.remove_repeats(docs.where("false")).collect() == []
+
+
+def test_two_texts_under_one_id(spark, make_docs):
+    line, other = " ".join(map(str, range(20))), " ".join(map(str, range(100, 130)))
+    got = repeats.remove_repeats(make_docs([(1, line), (4, line), (4, other), (4, None), (6, other)])).collect()
+    assert sorted(tuple(r)[:3] for r in got) == [(1, 20, 0), (4, 0, 0), (4, 20, 20), (4, 30, 0), (6, 30, 30)]
