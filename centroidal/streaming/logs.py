@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from centroidal.operators.partitioning import gathered
 from centroidal.plans.snapshots import REFINED_K, refine_log
 from centroidal.sources import points as P
 from centroidal.sources import snapshot_log as S
@@ -44,7 +45,7 @@ def ingest_stream(lines: DataFrame, out_root: str, checkpoint: str,
     """
     def write(batch: DataFrame, batch_id: int):
         typed = P.typed_lines(batch).cache()
-        (P.ingested_columns(typed).write.mode("overwrite").partitionBy("feed_id")
+        (gathered(P.ingested_columns(typed), "feed_id").write.mode("overwrite").partitionBy("feed_id")
          .parquet(f"{out_root}/points/batch={batch_id}"))
         (P.quarantined_columns(typed).write.mode("overwrite")
          .parquet(f"{out_root}/quarantine/batch={batch_id}"))
