@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.functions.draws import uniform_draw
-from centroidal.functions.vectors import nearest
 from centroidal.operators.joins import join_small
+from centroidal.operators.neighbours import nearest_centre
 from centroidal.operators.online import (ASSIGNED, GLOBAL_KEY, SEED_EXTRA, OnlineModel,
                                          online_kmeans, two_stage_phase_length)
 from centroidal.session import scratch_dir
@@ -71,19 +71,11 @@ def classify(points: DataFrame, keys, model: OnlineModel | None, *, seed: int =
     centres = model.centres if K else model.centres.withColumn(GLOBAL_KEY, F.lit(0))
     state = model.state if K else model.state.withColumn(GLOBAL_KEY, F.lit(0))
     pts = points if K else points.withColumn(GLOBAL_KEY, F.lit(0))
-    arrays = centres.groupBy(*JK).agg(F.array_sort(F.collect_list(
-        F.struct("centre_id", "centre"))).alias("cs"))
-    ctx = state.select(*JK, F.when(F.col("n_centres") >= F.col("k_used") + SEED_EXTRA,
-                                   F.col("f")).alias("f")).join(arrays, JK)
-    nn = nearest("features", "cs")
-    out = (join_small(pts, ctx, JK, how="left", nested_vector_columns=["cs"])
-           .withColumn("nn", nn)
-           .select(*K, "seq", "features", F.col("nn.id").alias("centre_id"),
-                   F.col("nn.d2").alias("d2"),
-                   (F.col("f").isNull() | F.col("nn").isNull()
-                    | ((F.col("nn.d2") > 0) & (factor * F.col("f") <= F.col("nn.d2"))))
-                   .alias("candidate")))
-    return out
+    cost = state.select(*JK, F.when(F.col("n_centres") >= F.col("k_used") + SEED_EXTRA, F.col("f")).alias("f"))
+    near = nearest_centre(pts.select(*JK, "seq", "features"), centres, JK, keep_all=True)
+    unsure = F.col("f").isNull() | F.col("d2").isNull() | ((F.col("d2") > 0) & (factor * F.col("f") <= F.col("d2")))
+    return join_small(near, cost, JK, how="left").select(
+        *K, "seq", "features", F.col("nearest_id").alias("centre_id"), "d2", unsure.alias("candidate"))
 
 
 def two_stage_step(points: DataFrame, keys, k, model: OnlineModel | None, *,
