@@ -103,4 +103,5 @@ def format_double(x) -> Column:
     power = F.regexp_extract(short, r"e(.+)", 1).try_cast("int").cast("string")
     scientific = F.concat(mantissa, F.when(mantissa.contains("."), "").otherwise(".0"), F.lit("E"), power)
     shorter = F.when((F.abs(x) >= 0.001) & (F.abs(x) < 1e7), plain).otherwise(scientific)
-    return F.when(digits < 16, text).otherwise(F.coalesce(shorter, text))
+    # A text of fewer than 17 characters has at most 15 digits: most numbers need no closer look.
+    return F.when(F.length(text) < 17, text).when(digits < 16, text).otherwise(F.coalesce(shorter, text))
