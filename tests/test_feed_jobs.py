@@ -118,6 +118,6 @@ def test_start_centre_jobs(spark, start_tables):
 
 def test_lines_are_parsed_once(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/point_lines.parquet")
-    assert valid_feed_points(lines)._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == 1
+    assert feeds.valid_feed_points(lines)._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == 1
     # The seeds are kept, so the pairs of seeds do not read the lines again.
     assert "point_lines" not in feeds.feed_initial_cost(spark, sf001)._jdf.queryExecution().toString()
