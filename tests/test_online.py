@@ -171,3 +171,12 @@ def test_chunks_end_at_positions_over_many_ranges(spark):
     rows = [(n // 7, 3 * n) for n in range(50)]
     df = spark.createDataFrame(rows, "part int, seq long")
     assert chunk_ends(df, 3, 2) == [3 * (n - 1) for n in (3, 6, 12, 24, 48, 50)]
+
+
+def test_points_are_written_once_and_not_cached(spark, tmp_path):
+    df = spark.createDataFrame([(i, [float(i % 31)]) for i in range(60)], "seq long, features array<double>")
+    run = online_kmeans(df, (), 16, work_dir=str(tmp_path))
+    plan = run.points._jdf.queryExecution().toString()
+    assert "InMemoryTableScan" not in plan and "LocalTableScan" not in plan
+    assert sorted(tuple(r.features) for r in run.points.collect()) == sorted((float(i % 31),) for i in range(60))
+    run.release()
